@@ -102,3 +102,21 @@ def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None
     """Write ``df`` as a new committed version and read it back."""
     path = write_version(df, table_dir, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Create the empty marker that makes a multi-part version visible."""
+    fs, jpath = _hadoop_fs(spark, f"{folder}/{COMMIT_MARKER}")
+    fs.create(jpath, True).close()
+
+
+def marked_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers of a multi-part table whose commit marker exists."""
+    return sorted(
+        int(n[2:])
+        for n in list_names(spark, table_dir)
+        if n.startswith("v=") and path_exists(spark, f"{table_dir}/{n}/{COMMIT_MARKER}")
+    )
