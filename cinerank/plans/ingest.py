@@ -261,3 +261,141 @@ def incremental_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.rating_lines(spark, data_dir),
         L.valid_rating_lines,
     )
+
+
+# DuckDB statements stating what the jobs above return, over views named
+# after the input tables; the tests compare each job with its statement.
+_TRIM = "regexp_replace({}, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g')"
+PARSED_RATING_LINES_SQL = f"""
+(SELECT *,
+   CASE WHEN n >= 3 AND regexp_full_match(f0, '[0-9]+') AND try_cast(f0 AS HUGEINT) BETWEEN 1 AND 2147483647
+         AND regexp_full_match(f1, '[0-9]+') AND try_cast(f1 AS HUGEINT) BETWEEN 1 AND 2147483647
+         AND regexp_full_match(f2, '[0-9]+(\\.[0-9]+)?') AND CAST(f2 AS DOUBLE) BETWEEN 0.5 AND 5.0
+         AND (f3 IS NULL OR f3 = '' OR (regexp_full_match(f3, '[0-9]+') AND try_cast(f3 AS BIGINT) IS NOT NULL))
+   THEN true ELSE false END AS ok
+ FROM (SELECT source_file, line_no, line, arrived_at, len(f) AS n,
+         {_TRIM.format('f[1]')} AS f0, {_TRIM.format('f[2]')} AS f1, {_TRIM.format('f[3]')} AS f2,
+         CASE WHEN len(f) >= 4 THEN {_TRIM.format('f[4]')} END AS f3
+       FROM (SELECT *, string_split(regexp_replace(line, '^' || chr(65279), ''), '::') AS f FROM rating_lines)))
+"""
+
+VALID_RATING_LINES_SQL = f"""
+(SELECT source_file, line_no, CAST(f0 AS BIGINT) AS user_id, CAST(f1 AS BIGINT) AS movie_id,
+        CAST(f2 AS DOUBLE) AS rating,
+        CASE WHEN f3 IS NULL OR f3 = '' THEN NULL
+             WHEN CAST(f3 AS BIGINT) >= 100000000000 THEN make_timestamp(CAST(f3 AS BIGINT) * 1000)
+             ELSE make_timestamp(CAST(f3 AS BIGINT) * 1000000) END AS rated_at,
+        arrived_at
+ FROM {PARSED_RATING_LINES_SQL} WHERE ok)
+"""
+
+INGEST_RATING_FILES_SQL = f"SELECT * FROM {VALID_RATING_LINES_SQL}"
+
+RATING_LINE_QUARANTINE_SQL = f"""
+SELECT source_file, line_no, line FROM {PARSED_RATING_LINES_SQL} WHERE NOT ok
+"""
+
+INGEST_FILE_AUDIT_SQL = f"""
+SELECT source_file, min(arrived_at) AS arrived_at, count(*) AS n_lines, count(*) FILTER (WHERE ok) AS n_valid,
+       count(*) FILTER (WHERE NOT ok) AS n_invalid,
+       count(DISTINCT CASE WHEN ok THEN CAST(f0 AS BIGINT) END) AS n_users, max(line_no) AS max_line_no
+FROM {PARSED_RATING_LINES_SQL} GROUP BY source_file
+"""
+
+PARSED_MOVIE_LINES_SQL = """
+(SELECT *, n >= 2 AND regexp_full_match(f0, '[0-9]+') AND try_cast(f0 AS HUGEINT) >= 1 AS ok
+ FROM (SELECT source_file, line_no, line, arrived_at, len(f) AS n, regexp_replace(f[1], '^ +| +$', '', 'g') AS f0,
+              f[2] AS title, CASE WHEN len(f) >= 3 THEN f[3] END AS genres
+       FROM (SELECT *, string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', ''), '::')
+                       AS f FROM movie_lines)))
+"""
+
+VALID_MOVIE_LINES_SQL = f"""
+(SELECT source_file, line_no, CAST(f0 AS BIGINT) AS movie_id, title, genres, arrived_at
+ FROM {PARSED_MOVIE_LINES_SQL} WHERE ok)
+"""
+
+INGEST_MOVIE_FILES_SQL = f"SELECT * FROM {VALID_MOVIE_LINES_SQL}"
+
+MOVIE_LINE_QUARANTINE_SQL = f"SELECT source_file, line_no, line FROM {PARSED_MOVIE_LINES_SQL} WHERE NOT ok"
+
+MERGE_RATING_DROPS_SQL = f"""
+SELECT user_id, movie_id,
+       arg_max_null(rating, (coalesce(epoch_us(rated_at), -9223372036854775807), is_line,
+               coalesce(epoch_us(arrived_at), -9223372036854775807), coalesce(source_file, ''),
+               coalesce(line_no, -1), rating)) AS rating,
+       arg_max_null(rated_at, (coalesce(epoch_us(rated_at), -9223372036854775807), is_line,
+               coalesce(epoch_us(arrived_at), -9223372036854775807), coalesce(source_file, ''),
+               coalesce(line_no, -1), rating)) AS rated_at
+FROM (SELECT user_id, movie_id, rating, CAST(rated_at AS TIMESTAMP) AS rated_at, 0 AS is_line,
+             CAST(NULL AS TIMESTAMP) AS arrived_at, CAST(NULL AS VARCHAR) AS source_file,
+             CAST(NULL AS BIGINT) AS line_no
+      FROM movie_ratings WHERE rating IS NOT NULL AND NOT isnan(rating)
+      UNION ALL
+      SELECT user_id, movie_id, rating, rated_at, 1, CAST(arrived_at AS TIMESTAMP), source_file, line_no
+      FROM {VALID_RATING_LINES_SQL})
+GROUP BY user_id, movie_id
+"""
+
+UPSERT_MOVIE_CATALOG_SQL = f"""
+SELECT movie_id,
+       arg_max_null(title, (is_line, coalesce(epoch_us(arrived_at), -9223372036854775807), coalesce(source_file, ''),
+               coalesce(line_no, -1))) AS title,
+       arg_max_null(genres, (is_line, coalesce(epoch_us(arrived_at), -9223372036854775807), coalesce(source_file, ''),
+               coalesce(line_no, -1))) AS genres,
+       max(arrived_at) AS updated_at
+FROM (SELECT movie_id, title, genres, 0 AS is_line, CAST(NULL AS TIMESTAMPTZ) AS arrived_at,
+             CAST(NULL AS VARCHAR) AS source_file, CAST(NULL AS BIGINT) AS line_no FROM movies
+      UNION ALL
+      SELECT movie_id, title, genres, 1, arrived_at, source_file, line_no FROM {VALID_MOVIE_LINES_SQL})
+GROUP BY movie_id
+"""
+
+CATALOG_VERSIONS_SQL = f"""
+SELECT movie_id,
+       CAST(row_number() OVER (PARTITION BY movie_id ORDER BY arrived_at, source_file, line_no) AS INTEGER)
+         AS version,
+       title, genres, arrived_at, source_file, line_no,
+       row_number() OVER (PARTITION BY movie_id ORDER BY arrived_at, source_file, line_no)
+         = count(*) OVER (PARTITION BY movie_id) AS is_current
+FROM {VALID_MOVIE_LINES_SQL}
+"""
+
+LATE_RATING_LINES_SQL = f"""
+WITH v AS (SELECT * FROM {VALID_RATING_LINES_SQL})
+SELECT r.source_file, count(*) AS n_lines, count(v.line_no) AS n_valid,
+       count(*) FILTER (WHERE v.rated_at < CAST(v.arrived_at AS TIMESTAMP) - INTERVAL 30 DAY) AS n_late,
+       count(*) FILTER (WHERE v.rated_at > CAST(v.arrived_at AS TIMESTAMP)) AS n_future,
+       min(v.rated_at) AS oldest_rated_at
+FROM rating_lines r LEFT JOIN v USING (source_file, line_no) GROUP BY r.source_file
+"""
+
+UNKNOWN_MOVIE_LINES_SQL = f"""
+SELECT movie_id, count(*) AS n_lines, count(DISTINCT user_id) AS n_users, min(arrived_at) AS first_arrived_at
+FROM {VALID_RATING_LINES_SQL}
+WHERE movie_id NOT IN (SELECT movie_id FROM movies)
+  AND movie_id NOT IN (SELECT movie_id FROM {VALID_MOVIE_LINES_SQL})
+GROUP BY movie_id
+"""
+
+FIRST_SEEN_USERS_SQL = f"""
+SELECT user_id, min(arrived_at) AS first_arrived_at, count(*) AS n_lines, count(DISTINCT movie_id) AS n_movies
+FROM {VALID_RATING_LINES_SQL} WHERE user_id NOT IN (SELECT user_id FROM movie_ratings) GROUP BY user_id
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH f AS (SELECT source_file, min(arrived_at) AS arrived_at, count(*) AS n_lines,
+                  string_agg(line_no || ':' || hex(line), ',' ORDER BY line_no) AS body
+           FROM rating_lines GROUP BY source_file),
+r AS (SELECT *, first_value(source_file) OVER (PARTITION BY body ORDER BY arrived_at, source_file) AS original_file,
+             row_number() OVER (PARTITION BY body ORDER BY arrived_at, source_file) AS pos FROM f)
+SELECT source_file, original_file, n_lines FROM r WHERE pos > 1
+"""
+
+INCREMENTAL_MOVIE_STATS_SQL = f"""
+SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating, max(arrived_at) AS last_arrived_at
+FROM (SELECT movie_id, rating, CAST(NULL AS TIMESTAMPTZ) AS arrived_at FROM movie_ratings
+      WHERE rating IS NOT NULL AND NOT isnan(rating)
+      UNION ALL SELECT movie_id, rating, arrived_at FROM {VALID_RATING_LINES_SQL})
+GROUP BY movie_id
+"""
