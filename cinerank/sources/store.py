@@ -120,3 +120,16 @@ def marked_versions(spark: SparkSession, table_dir: str) -> list[int]:
         for n in list_names(spark, table_dir)
         if n.startswith("v=") and path_exists(spark, f"{table_dir}/{n}/{COMMIT_MARKER}")
     )
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once to ``path`` and read back, cutting its lineage.
+
+    A finished write (``_SUCCESS`` present) is reused as it is, so reruns
+    and restarts read the same rows instead of recomputing them; a write
+    stopped half way is simply redone.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
