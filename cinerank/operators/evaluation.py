@@ -72,3 +72,16 @@ def cold_start_pairs(train: DataFrame, test: DataFrame) -> DataFrame:
         "n_rows",
     )
     return flagged.where(F.col("unknown_user") | F.col("unknown_movie"))
+
+
+def split_baseline(split: DataFrame) -> DataFrame:
+    """Split sizes, training mean and the mean baseline's test RMSE, in one row."""
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    sizes = split.agg(
+        *[F.count(F.when(F.col("split") == name, 1)).alias(f"n_{name}") for name in ("train", "validation", "test")]
+    )
+    base = mean_baseline(train, test).select(
+        F.col("mean_rating").alias("train_mean"), F.col("rmse").alias("baseline_rmse")
+    )
+    return sizes.crossJoin(base)
