@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import splits, stats
+from cinerank.operators import sketches, splits, stats
 from cinerank.sources import tables
 
 LEADERBOARD_MORE_THAN = 500
@@ -172,3 +172,23 @@ WITH p AS (SELECT user_id, min(movie_id) AS movie_id FROM movie_ratings
            WHERE user_id = (SELECT min(user_id) FROM movie_ratings) GROUP BY user_id)
 SELECT r.* FROM movie_ratings r JOIN p USING (user_id, movie_id)
 """
+
+
+def approx_most_rated_movies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Estimated top-k most-rated movies from bounded per-task summaries."""
+    return sketches.approx_most_rated(tables.movie_ratings(spark, data_dir), k)
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie."""
+    return sketches.approx_raters_per_movie(tables.movie_ratings(spark, data_dir))
+
+
+def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median rating per movie."""
+    return sketches.approx_median_per_movie(tables.movie_ratings(spark, data_dir))
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users, movies and pairs."""
+    return sketches.approx_distinct(tables.movie_ratings(spark, data_dir))
