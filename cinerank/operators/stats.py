@@ -42,20 +42,15 @@ def above_support(df: DataFrame, more_than: int) -> DataFrame:
     return df.where(F.col("n_ratings") > F.lit(more_than))
 
 
-def top_rated(
-    ratings: DataFrame,
-    catalogue: DataFrame,
-    more_than: int = 500,
-    k: int = 20,
-    key: str = "movie_id",
-) -> DataFrame:
-    """Best-average movies with enough ratings, numbered in ``leaderboard_rank``.
+def rank_leaderboard(stats: DataFrame, catalogue: DataFrame, more_than: int, k: int, key: str = "movie_id") -> DataFrame:
+    """Leaderboard of per-movie ``n_ratings, avg_rating`` rows, numbered in ``leaderboard_rank``.
 
-    The sort key is the average rounded to three decimals (half to even),
-    then the title descending, then the id, so ties never depend on row
-    order. Only k rows reach the final numbering step.
+    Catalogue movies with more than ``more_than`` ratings, ordered by the
+    average rounded to three decimals (half to even) descending, then the
+    title descending with nulls last, then the id, so ties never depend on
+    row order. Only k rows reach the final numbering step.
     """
-    ranked = above_support(titled_stats(movie_stats(ratings, key), catalogue, key), more_than)
+    ranked = above_support(titled_stats(stats, catalogue, key), more_than)
     order = leaderboard_order("avg_rating", "title", key)
     top = ranked.orderBy(*order).limit(k)
     return top.select(
@@ -67,6 +62,17 @@ def top_rated(
     )
 
 
+def top_rated(
+    ratings: DataFrame,
+    catalogue: DataFrame,
+    more_than: int = 500,
+    k: int = 20,
+    key: str = "movie_id",
+) -> DataFrame:
+    """Best-average movies with enough ratings (see ``rank_leaderboard``)."""
+    return rank_leaderboard(movie_stats(ratings, key), catalogue, more_than, k, key)
+
+
 def ratings_by_movie(ratings: DataFrame, salt_buckets: int = 64) -> DataFrame:
     """All usable ratings of each movie as one ascending list.
 
