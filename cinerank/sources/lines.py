@@ -53,106 +53,107 @@ QUARANTINE_COLUMNS = ["source_file", "line_no", "line", "reason"]
 
 
 def _strip_bom(c: Column) -> Column:
-    return F.regexp_replace(c, "^" + BOM, "")
+    return F.when(c.startswith(BOM), F.substring(c, 2, 1 << 30)).otherwise(c)
 
 
 def _trim_blank(c: Column) -> Column:
     """Trim spaces, tabs and carriage returns at both ends."""
-    return F.regexp_replace(c, r"^[ \t\r]+|[ \t\r]+\z", "")
+    return F.btrim(c, F.lit(" \t\r"))
 
 
-def _safe_bigint(field: Column) -> Column:
-    return F.when(field.rlike(_DIGITS), field.try_cast("bigint"))
+def _int_or_null(text: str, is_digits: str) -> Column:
+    return F.when(F.col(is_digits), F.col(text).try_cast("bigint"))
 
 
-def parse_rating_line(line: Column) -> Column:
-    """Struct of the parsed rating fields and the first failed check.
+# Parsing runs as a few stacked projections, each computing its columns
+# once: the optimizer does not merge a projection into the next when that
+# would repeat a costly expression (split, trim, regular expression), so
+# every line is split, trimmed and matched exactly once per field.
+def with_parsed_ratings(lines: DataFrame) -> DataFrame:
+    """Lines with the parsed rating fields and ``reason``, the first failed check.
 
     ``reason`` is null for a valid line; the typed fields are set only then.
     """
-    fields = F.split(_strip_bom(line), "::", -1)
-    n = F.size(fields)
-    f0 = _trim_blank(fields.getItem(0))
-    f1 = _trim_blank(fields.getItem(1))
-    f2 = _trim_blank(fields.getItem(2))
-    f3 = F.when(n >= 4, _trim_blank(fields.getItem(3)))
-
-    user = _safe_bigint(f0)
-    movie = _safe_bigint(f1)
-    rating = F.when(f2.rlike(_DECIMAL), f2.try_cast("double"))
-    epoch = _safe_bigint(f3)
-    has_time = f3.isNotNull() & (f3 != F.lit(""))
-
+    c = F.col
+    s = lines.select("*", _strip_bom(c("line")).alias("_t"))
+    s = s.select("*", F.split(c("_t"), "::", -1).alias("_fs"))
+    s = s.select(
+        "*",
+        F.size("_fs").alias("_n"),
+        _trim_blank(F.get(c("_fs"), F.lit(0))).alias("_f0"),
+        _trim_blank(F.get(c("_fs"), F.lit(1))).alias("_f1"),
+        _trim_blank(F.get(c("_fs"), F.lit(2))).alias("_f2"),
+        F.when(F.size("_fs") >= 4, _trim_blank(F.get(c("_fs"), F.lit(3)))).alias("_f3"),
+    )
+    s = s.select(
+        "*",
+        c("_f0").rlike(_DIGITS).alias("_d0"),
+        c("_f1").rlike(_DIGITS).alias("_d1"),
+        c("_f2").rlike(_DECIMAL).alias("_d2"),
+        c("_f3").rlike(_DIGITS).alias("_d3"),
+    )
+    s = s.select(
+        "*",
+        _int_or_null("_f0", "_d0").alias("_u"),
+        _int_or_null("_f1", "_d1").alias("_m"),
+        F.when(c("_d2"), c("_f2").try_cast("double")).alias("_r"),
+        _int_or_null("_f3", "_d3").alias("_e"),
+        (c("_f3").isNotNull() & (c("_f3") != F.lit(""))).alias("_has_time"),
+    )
+    u, m, r, e = c("_u"), c("_m"), c("_r"), c("_e")
     reason = (
-        F.when(F.trim(_strip_bom(line)) == F.lit(""), F.lit("empty line"))
-        .when(n < 3, F.lit("fewer than three fields"))
-        .when(~f0.rlike(_DIGITS), F.lit("user id is not a plain integer"))
-        .when(user.isNull() | (user < 1) | (user > MAX_ID), F.lit("user id out of range"))
-        .when(~f1.rlike(_DIGITS), F.lit("movie id is not a plain integer"))
-        .when(movie.isNull() | (movie < 1) | (movie > MAX_ID), F.lit("movie id out of range"))
-        .when(~f2.rlike(_DECIMAL), F.lit("rating is not a plain decimal"))
-        .when(rating.isNull() | (rating < 0.5) | (rating > 5.0), F.lit("rating out of range"))
-        .when(has_time & epoch.isNull(), F.lit("timestamp is not a plain integer"))
+        F.when(F.trim(c("_t")) == F.lit(""), F.lit("empty line"))
+        .when(c("_n") < 3, F.lit("fewer than three fields"))
+        .when(~c("_d0"), F.lit("user id is not a plain integer"))
+        .when(u.isNull() | (u < 1) | (u > MAX_ID), F.lit("user id out of range"))
+        .when(~c("_d1"), F.lit("movie id is not a plain integer"))
+        .when(m.isNull() | (m < 1) | (m > MAX_ID), F.lit("movie id out of range"))
+        .when(~c("_d2"), F.lit("rating is not a plain decimal"))
+        .when(r.isNull() | (r < 0.5) | (r > 5.0), F.lit("rating out of range"))
+        .when(c("_has_time") & e.isNull(), F.lit("timestamp is not a plain integer"))
     )
+    s = s.select("*", reason.alias("_reason"))
+    valid = c("_reason").isNull()
     rated_at = F.when(
-        has_time,
-        F.when(epoch >= MILLIS_FROM, F.timestamp_millis(epoch)).otherwise(F.timestamp_seconds(epoch)),
+        c("_has_time"),
+        F.when(e >= MILLIS_FROM, F.timestamp_millis(e)).otherwise(F.timestamp_seconds(e)),
     )
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, user).alias("user_id"),
-        F.when(valid, movie).alias("movie_id"),
-        F.when(valid, rating).alias("rating"),
+    return s.select(
+        *[c(x) for x in lines.columns],
+        F.when(valid, u).alias("user_id"),
+        F.when(valid, m).alias("movie_id"),
+        F.when(valid, r).alias("rating"),
         F.when(valid, rated_at).alias("rated_at"),
-        reason.alias("reason"),
+        c("_reason").alias("reason"),
     )
 
 
-def parse_movie_line(line: Column) -> Column:
-    """Struct of the parsed catalogue fields and the failed check, if any."""
-    text = F.regexp_replace(_strip_bom(line), r"\r\z", "")
-    fields = F.split(text, "::", -1)
-    n = F.size(fields)
-    f0 = F.regexp_replace(fields.getItem(0), r"^ +| +\z", "")
-    movie = _safe_bigint(f0)
+def with_parsed_movies(lines: DataFrame) -> DataFrame:
+    """Lines with the parsed catalogue fields and ``reason``, the failed check."""
+    c = F.col
+    s = lines.select("*", F.regexp_replace(_strip_bom(c("line")), r"\r\z", "").alias("_t"))
+    s = s.select("*", F.split(c("_t"), "::", -1).alias("_fs"))
+    s = s.select("*", F.size("_fs").alias("_n"), F.btrim(F.get(c("_fs"), F.lit(0)), F.lit(" ")).alias("_f0"))
+    s = s.select("*", c("_f0").rlike(_DIGITS).alias("_d0"))
+    s = s.select("*", _int_or_null("_f0", "_d0").alias("_id"))
+    movie = c("_id")
     reason = (
-        F.when(text == F.lit(""), F.lit("empty line"))
-        .when(n < 2, F.lit("no '::' separator"))
-        .when(~f0.rlike(_DIGITS), F.lit("movie id is not a plain integer"))
+        F.when(c("_t") == F.lit(""), F.lit("empty line"))
+        .when(c("_n") < 2, F.lit("no '::' separator"))
+        .when(~c("_d0"), F.lit("movie id is not a plain integer"))
         .when(movie.isNull() | (movie < 1), F.lit("movie id out of range"))
     )
-    valid = reason.isNull()
-    return F.struct(
+    s = s.select("*", reason.alias("_reason"))
+    valid = c("_reason").isNull()
+    return s.select(
+        *[c(x) for x in lines.columns],
         F.when(valid, movie).alias("movie_id"),
-        F.when(valid, fields.getItem(1)).alias("title"),
-        F.when(valid & (n >= 3), fields.getItem(2)).alias("genres"),
-        reason.alias("reason"),
+        F.when(valid, F.get(c("_fs"), F.lit(1))).alias("title"),
+        F.when(valid & (c("_n") >= 3), F.get(c("_fs"), F.lit(2))).alias("genres"),
+        c("_reason").alias("reason"),
     )
 
 
-def with_parsed_ratings(lines: DataFrame) -> DataFrame:
-    """Lines with the parsed rating fields and ``reason`` appended."""
-    return lines.withColumn("_p", parse_rating_line(F.col("line"))).select(
-        "*",
-        F.col("_p.user_id").alias("user_id"),
-        F.col("_p.movie_id").alias("movie_id"),
-        F.col("_p.rating").alias("rating"),
-        F.col("_p.rated_at").alias("rated_at"),
-        F.col("_p.reason").alias("reason"),
-    ).drop("_p")
-
-
-def with_parsed_movies(lines: DataFrame) -> DataFrame:
-    """Lines with the parsed catalogue fields and ``reason`` appended."""
-    return lines.withColumn("_p", parse_movie_line(F.col("line"))).select(
-        "*",
-        F.col("_p.movie_id").alias("movie_id"),
-        F.col("_p.title").alias("title"),
-        F.col("_p.genres").alias("genres"),
-        F.col("_p.reason").alias("reason"),
-    ).drop("_p")
-
-
 def valid_rating_lines(lines: DataFrame) -> DataFrame:
     """Typed ratings of the valid rating lines, one row per line."""
     return with_parsed_ratings(lines).where(F.col("reason").isNull()).select(*RATING_COLUMNS)
