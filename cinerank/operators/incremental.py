@@ -30,28 +30,31 @@ def fold_files(root: str, history: DataFrame, lines: DataFrame, parse_valid) ->
     """Fold every file of ``lines`` not yet folded into the totals at ``root``.
 
     ``parse_valid`` turns raw lines into valid typed rating rows. Returns
-    the current totals with ``avg_rating``.
+    the current totals with ``avg_rating``. Each version is written to a
+    fresh attempt folder and counts once its commit marker exists.
     """
     spark = lines.sparkSession
-    versions = store.marked_versions(spark, root)
+    versions = store.finished_numbered(spark, root, "v", store.COMMIT_MARKER)
     if not versions:
+        seed_path = store.new_attempt(f"{root}/v=0")
         seed = usable_ratings(history).groupBy("movie_id").agg(
             F.count(F.lit(1)).alias("n_ratings"),
             F.sum("rating").alias("rating_sum"),
             F.lit(None).cast("timestamp").alias("last_arrived_at"),
         )
-        seed.write.mode("overwrite").parquet(f"{root}/v=0/totals")
-        spark.createDataFrame([], "source_file string").write.mode("overwrite").parquet(f"{root}/v=0/files")
-        store.mark_committed(spark, f"{root}/v=0")
-        versions = [0]
-    current = versions[-1]
-    totals = spark.read.parquet(f"{root}/v={current}/totals")
-    folded = spark.read.parquet(f"{root}/v={current}/files")
+        seed.write.mode("errorifexists").parquet(f"{seed_path}/totals")
+        spark.createDataFrame([], "source_file string").write.mode("errorifexists").parquet(f"{seed_path}/files")
+        store.mark_committed(spark, seed_path)
+        versions = [(0, seed_path)]
+    current, path = versions[-1]
+    totals = spark.read.parquet(f"{path}/totals")
+    folded = spark.read.parquet(f"{path}/files")
     new = lines.join(folded, "source_file", "left_anti")
     if new.limit(1).count() > 0:
-        nxt = current + 1
-        staged = f"{root}/v={nxt}"
-        new.select("source_file").distinct().unionByName(folded).write.mode("overwrite").parquet(f"{staged}/files")
+        staged = store.new_attempt(f"{root}/v={current + 1}")
+        new.select("source_file").distinct().unionByName(folded).write.mode("errorifexists").parquet(
+            f"{staged}/files"
+        )
         files = spark.read.parquet(f"{staged}/files")
         fresh = parse_valid(lines.join(files, "source_file", "left_semi").join(folded, "source_file", "left_anti"))
         merged = totals.unionByName(_delta(fresh)).groupBy("movie_id").agg(
@@ -59,7 +62,7 @@ def fold_files(root: str, history: DataFrame, lines: DataFrame, parse_valid) ->
             F.sum("rating_sum").alias("rating_sum"),
             F.max("last_arrived_at").alias("last_arrived_at"),
         )
-        merged.write.mode("overwrite").parquet(f"{staged}/totals")
+        merged.write.mode("errorifexists").parquet(f"{staged}/totals")
         store.mark_committed(spark, staged)
         totals = spark.read.parquet(f"{staged}/totals")
     return totals.select(

@@ -7,6 +7,9 @@ Only a local session without that setting gets a fresh folder of its own.
 Tables are written as numbered versions (``NAME/v=N``); a version counts
 only once its ``_SUCCESS`` marker exists, so a job stopped mid-write leaves
 the previous version in force and a rerun simply writes the next one.
+Outputs that are recomputed after a stop are written to a fresh attempt
+folder (``.../attempt=ID``) and read from a finished one, so nothing here
+ever deletes or overwrites what an earlier run left behind.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,8 +43,13 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+# Version of the folder layout below the state root; state written under
+# another layout version is never read.
+LAYOUT = "cinerank-state-2"
+
+
 def state_dir(spark: SparkSession, *parts: str) -> str:
-    return "/".join([work_root(spark), *parts])
+    return "/".join([work_root(spark), LAYOUT, *parts])
 
 
 def input_key(*items: object) -> str:
@@ -78,12 +87,12 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table and return its path."""
+    """Write ``df`` as the next, never used, version of the table and return its path."""
     spark = df.sparkSession
     existing = [int(n[2:]) for n in list_names(spark, table_dir) if n.startswith("v=")]
     version = (max(existing) + 1) if existing else 0
     path = f"{table_dir}/v={version}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -113,23 +122,40 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     fs.create(jpath, True).close()
 
 
-def marked_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers of a multi-part table whose commit marker exists."""
-    return sorted(
-        int(n[2:])
-        for n in list_names(spark, table_dir)
-        if n.startswith("v=") and path_exists(spark, f"{table_dir}/{n}/{COMMIT_MARKER}")
-    )
+def new_attempt(base: str) -> str:
+    """A fresh, unused folder under ``base`` for one attempt at writing it."""
+    return f"{base}/attempt={uuid.uuid4().hex}"
+
+
+def finished_attempt(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
+    """The first attempt folder under ``base`` whose ``marker`` exists, if any."""
+    for name in sorted(list_names(spark, base)):
+        if name.startswith("attempt=") and path_exists(spark, f"{base}/{name}/{marker}"):
+            return f"{base}/{name}"
+    return None
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written once to ``path`` and read back, cutting its lineage.
+    """``df`` written once under ``path`` and read back, cutting its lineage.
 
-    A finished write (``_SUCCESS`` present) is reused as it is, so reruns
-    and restarts read the same rows instead of recomputing them; a write
-    stopped half way is simply redone.
+    A finished attempt is reused as it is, so reruns and restarts read the
+    same rows instead of recomputing them; a write stopped half way is left
+    alone and the rows are written again to a fresh attempt folder.
     """
     spark = df.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    done = finished_attempt(spark, path)
+    if done is None:
+        done = new_attempt(path)
+        df.write.mode("errorifexists").parquet(done)
+    return spark.read.parquet(done)
+
+
+def finished_numbered(spark: SparkSession, base: str, prefix: str, marker: str = "_SUCCESS") -> list[tuple[int, str]]:
+    """(N, attempt folder) for every ``prefix=N`` folder under ``base`` with a finished attempt."""
+    out = []
+    for name in list_names(spark, base):
+        if name.startswith(prefix + "="):
+            done = finished_attempt(spark, f"{base}/{name}", marker)
+            if done is not None:
+                out.append((int(name[len(prefix) + 1:]), done))
+    return sorted(out)

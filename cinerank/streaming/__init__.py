@@ -2,7 +2,7 @@
 
 Every job reads delivered lines with a declared schema from a file source,
 keeps its progress and state in a checkpoint under the shared state folder,
-and writes each micro-batch's result keyed by the batch id, so a replayed
-batch overwrites its own output and a restart neither loses nor repeats a
-line.
+and writes each micro-batch's result to a fresh attempt folder keyed by the
+batch id; readers take one finished attempt per batch, so a restart neither
+loses nor repeats a line.
 """

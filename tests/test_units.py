@@ -161,12 +161,12 @@ def test_file_load_is_exactly_once(spark):
     first = line_rows(spark, ["1::2::3", "bad", "1::3::4"], "a.dat")
     assert load.run(first) == 0
     assert load.run(first) == -1
-    # A batch stopped before its ledger entry is redone under the same number.
+    # A batch stopped before its ledger entry is left unread and loaded again.
     both = first.unionByName(line_rows(spark, ["5::6::2.5"], "b.dat"))
     partial = ingest.FileLoad(root, L.with_parsed_ratings, L.RATING_COLUMNS, L.QUARANTINE_COLUMNS,
                               ingest.rating_file_audit)
     L.with_parsed_ratings(line_rows(spark, ["9::9::1"], "b.dat")).withColumn("status", F.lit("valid")).write.mode(
-        "overwrite").partitionBy("status").parquet(f"{root}/batch=1/lines")
+        "overwrite").partitionBy("status").parquet(f"{root}/batch=1/attempt=stopped/lines")
     assert partial.run(both) == 1
     valid = partial.valid(spark, None)
     assert sorted((r["source_file"], r["user_id"]) for r in valid.collect()) == [("a.dat", 1), ("a.dat", 1), ("b.dat", 5)]
