@@ -1,15 +1,15 @@
 """Near-duplicate documents, found by b-bit MinHash and confirmed on whole shingle sets.
 
-Each document becomes the set of its five-word shingles. 128 MinHash minima are cut into
-bands of four; documents that agree in a band share a bucket. Of each minimum only two bits
-are kept, packed into four longs, and one bit count estimates the similarity of a pair,
-corrected for minima whose bits agree by chance. Pairs that may reach the threshold are
-confirmed on the full sets.
-
-Pairs within a bucket are not enumerated: every member is held against one hub per bucket,
-buckets whose members are already connected drop out, and other hubs follow until little is
-left to compare; then every remaining member is held against its whole bucket. So a group of
-many thousand copies costs a few comparisons for each copy and still loses no link.
+Each document becomes the set of its five-word shingles, and the set 256 MinHash minima.
+The first 128 are cut into bands of four; documents that agree in a band share a bucket. Of
+each minimum only two bits are kept, packed into eight longs, and a bit count estimates the
+similarity of a pair, corrected for minima whose bits agree by chance. Pairs that may reach
+the threshold are confirmed on the full sets.
+
+A bucket's members are first held against one hub, the member with most company, which
+connects nearly all copies of a text with one comparison each. Buckets whose members are
+connected drop out, and other hubs follow as long as they connect many. What is left over is
+held against its whole bucket, so that no link is lost; only confirmed links leave that join.
 """
 
 from __future__ import annotations
@@ -28,12 +28,14 @@ from cinerank.llm.hashing import mix, slices, word_hashes
 WORDS = 5
 THRESHOLD = 75
 BANDS, ROWS = 32, 4
-#: Estimates this far below the threshold are still confirmed: four standard errors.
-SLACK = 0.185
-#: Hubs are changed at most so often before buckets are compared member by member.
-HUB_ROUNDS = 12
-
-_J = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)
+MINIMA = 256
+PLANES = MINIMA // 64
+#: Estimates this far below the threshold are still confirmed: 3.5 standard errors.
+SLACK = 0.115
+#: Other hubs follow while the last ones connected this share of the members left over.
+WORTHWHILE = 0.1
+
+_J = np.arange(1, MINIMA + 1, dtype=np.uint64)
 _FACTORS = (mix(_J) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(_J + np.uint64(1000)) >> np.uint64(32)).astype(np.uint32)
 _PLACES = mix(np.arange(1, WORDS + 1, dtype=np.uint64) + np.uint64(2000)) | np.uint64(1)
@@ -75,7 +77,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             minima.append(_minima(found))
         minima = np.array(minima)
         bits = [np.packbits((minima >> np.uint32(k)) & np.uint32(1), axis=1).view(np.int64) for k in (0, 1)]
-        parts = mix(minima.reshape(-1, ROWS).astype(np.uint64) * _PLACES[:ROWS]).sum(axis=1).reshape(-1, BANDS)
+        parts = mix(minima[:, : BANDS * ROWS].reshape(-1, ROWS).astype(np.uint64) * _PLACES[:ROWS]).sum(axis=1).reshape(-1, BANDS)
         bands = mix(parts + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
         yield pa.record_batch(
             {
@@ -83,8 +85,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "text_hash": rows.column("text_hash"),
                 "n_shingles": pa.array(sizes, pa.int64()),
                 "set_id": pa.array(ids, pa.binary()),
-                **{f"bits{k}": pa.array(np.ascontiguousarray(bits[k % 2][:, k // 2])) for k in range(4)},
                 "bands": pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel()),
+                **{f"bits{k}": pa.array(np.ascontiguousarray(bits[k % 2][:, k // 2])) for k in range(2 * PLANES)},
             }
         )
 
@@ -100,45 +102,53 @@ def _may_link(a: str, b: str) -> Column:
     """Whether the packed bits of two sets leave room for a similarity at the threshold."""
     bit = lambda side, k: F.col(f"{side}.bits{k}")
     differ = sum(
-        F.bit_count(bit(a, k).bitwiseXOR(bit(b, k)).bitwiseOR(bit(a, k + 1).bitwiseXOR(bit(b, k + 1)))) for k in (0, 2)
+        F.bit_count(bit(a, k).bitwiseXOR(bit(b, k)).bitwiseOR(bit(a, k + 1).bitwiseXOR(bit(b, k + 1)))) for k in range(0, 2 * PLANES, 2)
     )
-    agree = 1 - differ / F.lit(float(BANDS * ROWS))
+    agree = 1 - differ / F.lit(float(MINIMA))
     return (agree - 0.25) / 0.75 >= THRESHOLD / 100 - SLACK
 
 
 def connected(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of `edges` (a, b) reaches: node, root."""
     both = checkpointed(edges.union(edges.select("b", "a")).distinct())
-    roots = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")))
+    roots = both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("root"))
     while True:
         near = both.join(roots.select(F.col("node").alias("b"), "root"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
-        lower = checkpointed(roots.join(near, "node").select("node", F.least("root", "near").alias("next"), "root"))
+        lower = roots.join(near, "node").select("node", F.least("root", "near").alias("next"), "root")
         up = lower.select(F.col("node").alias("next"), F.col("next").alias("further"))
-        lower = checkpointed(lower.join(up, "next").select("node", F.col("further").alias("root"), (F.col("further") != F.col("root")).alias("moved")))
-        roots = lower.select("node", "root")
-        if lower.where("moved").isEmpty():
-            return roots
+        roots = checkpointed(lower.join(up, "next").select("node", F.col("further").alias("root"), (F.col("further") != F.col("root")).alias("moved")))
+        if roots.where("moved").isEmpty():
+            return roots.drop("moved")
+        roots = roots.drop("moved")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of `pairs` (a, b, and their components) that reach the threshold on full sets."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .withColumn("both", both)
-        .where(100 * F.col("both") >= THRESHOLD * (F.size("of_a") + F.size("of_b") - F.col("both")))
-        .select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
-        .distinct()
-    )
+def _similar(a: str, b: str) -> Column:
+    """Whether two full sets reach the threshold."""
+    both = F.size(F.array_intersect(a, b))
+    return (100 + THRESHOLD) * both >= THRESHOLD * (F.size(a) + F.size(b))
+
+
+def _hub_links(outside: DataFrame, state: Column, sets: DataFrame) -> DataFrame:
+    """Confirmed links between members and their buckets' hubs: components a, b."""
+    pairs = outside.select(state.alias("a"), F.explode("hubs").alias("b"))
+    pairs = pairs.where((F.col("a.part") != F.col("b.part")) & _may_link("a", "b"))
+    pairs = pairs.select("a.set_id", F.col("b.set_id").alias("hub_id"), F.col("a.part").alias("a"), F.col("b.part").alias("b")).distinct()
+    hubs = sets.select(F.col("set_id").alias("hub_id"), F.col("shingles").alias("of_hub"))
+    return pairs.join(sets, "set_id").join(hubs, "hub_id").where(_similar("shingles", "of_hub")).select("a", "b").distinct()
+
+
+def _bucket_links(outside: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Confirmed links between the members left over and all others of their buckets."""
+    a, b = outside.join(sets, "set_id").alias("a"), members.join(sets, "set_id").alias("b")
+    near = (F.col("a.band") == F.col("b.band")) & (F.col("a.part") != F.col("b.part")) & _may_link("a", "b")
+    return a.join(b, near & _similar("a.shingles", "b.shingles")).select(F.col("a.part").alias("a"), F.col("b.part").alias("b")).distinct()
 
 
 def _linked_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Component (a set_id) of every set that shares a bucket with another: set_id, part."""
     distinct = sketches.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("row"), F.first("bands").alias("bands"),
-        *[F.first(f"bits{k}").alias(f"bits{k}") for k in range(4)],
+        *[F.first(f"bits{k}").alias(f"bits{k}") for k in range(2 * PLANES)],
     )
     shared = distinct.select(F.explode("bands").alias("band")).groupBy("band").count().where("count > 1")
     members = checkpointed(distinct.select(F.explode("bands").alias("band"), "set_id").join(shared, "band"))
@@ -151,37 +161,29 @@ def _linked_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
         found.select("set_id", "text").mapInArrow(_full_sets, "set_id binary, shingles array<long>").dropDuplicates(["set_id"])
     )
     members = members.drop("count")
-    parts = chosen.select("set_id", F.col("set_id").alias("part"), "weight", *[f"bits{k}" for k in range(4)])
-    for turn in range(HUB_ROUNDS + 1):
+    parts = chosen.select("set_id", F.col("set_id").alias("part"), "weight", *[f"bits{k}" for k in range(2 * PLANES)])
+    state = F.struct("set_id", "part", *[f"bits{k}" for k in range(2 * PLANES)])
+    turn, left = 0, None
+    while True:
         now = members.join(parts, "set_id")
         # The first hub is the member with most company in its buckets: the text that others vary.
-        order = F.struct("weight", "set_id") if turn == 0 else F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id")
-        state = F.struct("set_id", "part", *[f"bits{k}" for k in range(4)])
+        orders = [F.xxhash64("set_id", F.lit(8 * turn + k)) for k in range(8)] if turn else [F.struct("weight", "set_id")]
         hubs = now.groupBy("band").agg(
-            F.max(F.struct(order.alias("order"), state.alias("hub"))).alias("top"), F.count("*").alias("n"),
-            F.min("part").alias("low"), F.max("part").alias("high"),
-        ).where("low < high").select("band", "top.hub", "n")
-        outside = checkpointed(now.join(hubs, "band").where("part <> hub.part"))
-        work = outside.agg(F.sum("n"), F.count("*")).first()
-        if not work[1]:
+            F.array(*[F.max_by(state, order) for order in orders]).alias("hubs"), F.min("part").alias("low"), F.max("part").alias("high")
+        ).where("low < high").select("band", "hubs")
+        outside = now.join(hubs, "band").where("part <> hubs[0].part")
+        before, left = left, outside.count()
+        if not left:
             break
-        last = turn == HUB_ROUNDS or work[0] <= 16 * work[1]
-        a = outside.alias("a")
-        if last:
-            b = now.alias("b")
-            pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.part") != F.col("b.part")) & _may_link("a", "b"))
+        if last := turn > 1 and left > (1 - WORTHWHILE) * before:
+            links = _bucket_links(outside, now.join(hubs, "band", "left_semi"), sets)
         else:
-            b = "a.hub"
-            pairs = a.where(_may_link("a", "a.hub"))
-        side = "b" if last else "a.hub"
-        pairs = pairs.select(
-            F.col("a.set_id").alias("a"), F.col(f"{side}.set_id").alias("b"),
-            F.col("a.part").alias("part_a"), F.col(f"{side}.part").alias("part_b"),
-        ).distinct()
-        roots = connected(_confirmed(pairs, sets)).withColumnRenamed("node", "part")
+            links = _hub_links(outside, state, sets)
+        roots = connected(links).withColumnRenamed("node", "part")
         parts = checkpointed(parts.join(roots, "part", "left").withColumn("part", F.coalesce("root", "part")).drop("root"))
         if last:
             break
+        turn += 1
     return parts.select("set_id", "part")
 
 
@@ -197,7 +199,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", text_of(docs).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_hash long, n_shingles long, set_id binary, bits0 long, bits1 long, bits2 long, bits3 long, bands array<long>"
+    schema = f"doc_id {kind}, text_hash long, n_shingles long, set_id binary, bands array<long>, " + ", ".join(f"bits{k} long" for k in range(2 * PLANES))
     sketches = checkpointed(rows.mapInArrow(_sketch, schema))
     parts = _linked_sets(docs, sketches)
     least = sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
