@@ -18,15 +18,18 @@ def text_of(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"].cast("string"), F.lit(""))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write `df` to the cluster's checkpoint folder and read it from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's folder for intermediate data: `spark.checkpoint.dir`.
 
-    The folder is `spark.checkpoint.dir`; where that is unset, one below the warehouse.
+    Where that is unset, a folder below the warehouse.
     """
+    conf = spark.conf
+    return (conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir") + "/checkpoints").rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared folder and read it from there."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        conf = df.sparkSession.conf
-        context.setCheckpointDir(
-            conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir") + "/checkpoints"
-        )
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()

@@ -64,14 +64,14 @@ def slices(batches: Iterator[pa.RecordBatch], name: str = "text") -> Iterator[tu
             start = end
 
 
-def _inside(data: np.ndarray) -> np.ndarray:
+def inside_words(data: np.ndarray) -> np.ndarray:
     """Which bytes are not ASCII white space."""
     return (data != 32) & ((data - np.uint8(9)) > 4)
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the index of each text's first word."""
-    inside = _inside(data)
+    inside = inside_words(data)
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
