@@ -130,7 +130,7 @@ def _similar(a: str, b: str) -> Column:
 
 def _hub_links(outside: DataFrame, state: Column, sets: DataFrame) -> DataFrame:
     """Confirmed links between members and their buckets' hubs: components a, b."""
-    pairs = outside.select(state.alias("a"), F.explode("hubs").alias("b"))
+    pairs = outside.select(state.alias("a"), F.col("hub").alias("b"))
     pairs = pairs.where((F.col("a.part") != F.col("b.part")) & _may_link("a", "b"))
     pairs = pairs.select("a.set_id", F.col("b.set_id").alias("hub_id"), F.col("a.part").alias("a"), F.col("b.part").alias("b")).distinct()
     hubs = sets.select(F.col("set_id").alias("hub_id"), F.col("shingles").alias("of_hub"))
@@ -167,16 +167,18 @@ def _linked_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     while True:
         now = members.join(parts, "set_id")
         # The first hub is the member with most company in its buckets: the text that others vary.
-        orders = [F.xxhash64("set_id", F.lit(8 * turn + k)) for k in range(8)] if turn else [F.struct("weight", "set_id")]
-        hubs = now.groupBy("band").agg(
-            F.array(*[F.max_by(state, order) for order in orders]).alias("hubs"), F.min("part").alias("low"), F.max("part").alias("high")
-        ).where("low < high").select("band", "hubs")
-        outside = now.join(hubs, "band").where("part <> hubs[0].part")
-        before, left = left, outside.count()
+        order = F.xxhash64("set_id", F.lit(turn)) if turn else F.struct("weight", "set_id")
+        hubs = checkpointed(
+            now.groupBy("band").agg(
+                F.max_by(state, order).alias("hub"), F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high")
+            ).where("low < high").select("band", "hub", "n")
+        )
+        before, left = left, hubs.agg(F.sum("n")).first()[0]
         if not left:
             break
-        if last := turn > 1 and left > (1 - WORTHWHILE) * before:
-            links = _bucket_links(outside, now.join(hubs, "band", "left_semi"), sets)
+        outside = now.join(hubs, "band").where("part <> hub.part")
+        if last := turn > 0 and left > (1 - WORTHWHILE) * before:
+            links = _bucket_links(outside.drop("hub", "n"), now.join(hubs, "band", "left_semi"), sets)
         else:
             links = _hub_links(outside, state, sets)
         roots = connected(links).withColumnRenamed("node", "part")
