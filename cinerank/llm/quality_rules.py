@@ -28,16 +28,26 @@ PRIOR = 30
 CUTOFF = 28.5
 
 
-def _repeated_words(n: Column) -> Column:
-    """Words that stand in a window of eight found twice or more, from the column `windows`."""
-    pair = lambda w, k: F.struct(w.alias("hash"), k.alias("at"))
-    ordered = F.array_sort(F.zip_with("windows", F.sequence(F.lit(0), n - WINDOW), pair))
-    following = lambda x: F.slice(x, F.lit(2), F.size(x))
-    as_next = F.zip_with(ordered, following(ordered), lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False)))
-    marked = F.zip_with(ordered, F.arrays_zip(as_next.alias("a"), F.concat(F.array(F.lit(False)), as_next).alias("b")), lambda w, s: F.when(s["a"] | s["b"], w["at"]))
-    at = F.array_sort(F.filter(marked, lambda k: k.isNotNull()))
-    steps = F.transform(F.array(at), lambda a: F.zip_with(a, following(a), lambda x, y: F.least(F.lit(WINDOW), F.coalesce(y - x, F.lit(WINDOW)))))
-    return F.aggregate(F.element_at(steps, 1), F.lit(0), lambda total, step: total + step)
+def _with_repeated_words(counted: DataFrame) -> DataFrame:
+    """Adds n_repeat_words: words in windows of eight found twice or more, from the column `windows`.
+
+    Each step is a column of its own, so that none is evaluated twice. Texts without a repeated
+    window skip them all.
+    """
+    following = lambda c: F.slice(c, F.lit(2), F.size(c))
+    numbered = F.zip_with("windows", F.sequence(F.lit(0), F.col("n_words") - WINDOW), lambda w, k: F.struct(w.alias("hash"), k.alias("at")))
+    repeated = F.size(F.array_distinct("windows")) < F.size("windows")
+    as_next = F.zip_with("ordered", following("ordered"), lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False)))
+    sides = F.zip_with("as_next", F.concat(F.array(F.lit(False)), "as_next"), lambda a, b: a | b)
+    marked = F.zip_with("ordered", sides, lambda w, twice: F.when(twice, w["at"]))
+    covered = F.zip_with("at", following("at"), lambda a, b: F.least(F.lit(WINDOW), F.coalesce(b - a, F.lit(WINDOW))))
+    return (
+        counted.withColumn("ordered", F.when(repeated, F.sort_array(numbered)))
+        .withColumn("as_next", as_next)
+        .withColumn("at", F.sort_array(F.filter(marked, lambda k: k.isNotNull())))
+        .withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0), lambda total, k: total + k), F.lit(0)).cast("long"))
+        .drop("ordered", "as_next", "at", "windows")
+    )
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -62,8 +72,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     for width in (1, 2, 4):  # hashes of 2, 4 and at last 8 words
         counted = counted.withColumn("windows", F.zip_with("windows", following(F.col("windows"), width), both))
     counted = counted.withColumn("windows", F.slice("windows", F.lit(1), F.greatest(F.lit(0), F.col("n_words") - WINDOW + 1)))
-    repeats = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _repeated_words(F.col("n_words"))).otherwise(0)
-    counted = counted.withColumn("n_repeat_words", repeats.cast("long")).drop("windows").withColumn("n_words", F.col("n_words").cast("long"))
+    counted = _with_repeated_words(counted).withColumn("n_words", F.col("n_words").cast("long"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return counted.withColumn("base_failed", failed)
 
