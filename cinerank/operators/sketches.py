@@ -1,13 +1,13 @@
 """Approximate aggregates with bounded memory per task.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-medians its Greenwald-Khanna quantile summary (``percentile_approx``); both
+Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) or, per
+group, theta sketches, which are exact for small groups; medians use its Greenwald-Khanna quantile summary (``percentile_approx``); all
 keep a fixed-size summary per group and merge summaries across tasks.
 
 Heavy hitters use mergeable Misra-Gries summaries: every task folds its
 rows, one Arrow batch at a time, into at most ``capacity`` counters; when
 the counters overflow, the (capacity + 1)-th largest count is subtracted
-from all of them and the non-positive ones dropped. Each estimate then
+from all of them and the ``capacity`` largest stay, also at zero. Each estimate then
 undercounts by at most (rows of the task) / (capacity + 1), so the summed
 estimates of all tasks undercount by at most N / (capacity + 1). The
 per-task summaries are small and are added up with an ordinary grouped
@@ -23,16 +23,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.operators.joins import bounded_broadcast
 from cinerank.operators.stats import usable_ratings
 
 
 def _shrink(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     if len(keys) <= capacity:
         return keys, counts
-    cut = np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
-    keep = counts > cut
-    return keys[keep], counts[keep] - cut
+    order = np.lexsort([keys, -counts])
+    keep = np.sort(order[:capacity])
+    return keys[keep], counts[keep] - counts[order[capacity]]
 
 
 def misra_gries(capacity: int):
@@ -68,26 +67,14 @@ def approx_most_rated(ratings: DataFrame, k: int = 20, capacity: int = 2000) ->
     )
 
 
-def approx_raters_per_movie(ratings: DataFrame, rsd: float = 0.02, exact_below: int = 400) -> DataFrame:
+def approx_raters_per_movie(ratings: DataFrame, log_entries: int = 14) -> DataFrame:
     """Estimated distinct raters per movie over usable ratings.
 
-    A HyperLogLog++ sketch per movie gives the estimate. Sketches are least
-    reliable in relative terms for small counts, so movies estimated at or
-    below ``exact_below`` raters are recounted exactly; only those movies'
-    rows take part in the recount.
+    One theta sketch per movie, merged across tasks: exact up to ``2 ** log_entries``
+    raters, within about 1 % beyond.
     """
-    usable = usable_ratings(ratings)
-    approx = usable.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
-    small = approx.where(F.col("approx_users") <= exact_below).select("movie_id")
-    exact = (
-        usable.select("movie_id", "user_id")
-        .join(bounded_broadcast(small), "movie_id", "inner")
-        .groupBy("movie_id")
-        .agg(F.countDistinct("user_id").alias("exact_users"))
-    )
-    return approx.join(exact, "movie_id", "left").select(
-        "movie_id", F.coalesce("exact_users", "approx_users").alias("approx_users")
-    )
+    raters = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries))
+    return usable_ratings(ratings).groupBy("movie_id").agg(raters.alias("approx_users"))
 
 
 def approx_median_per_movie(ratings: DataFrame, accuracy: int = 500) -> DataFrame:

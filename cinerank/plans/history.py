@@ -81,8 +81,8 @@ def support_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrated_catalog_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue movies with no rating row at all."""
-    rated = tables.movie_ratings(spark, data_dir).select("movie_id")
+    """Catalogue movies without a usable rating."""
+    rated = stats.usable_ratings(tables.movie_ratings(spark, data_dir)).select("movie_id")
     return tables.movies(spark, data_dir).join(rated, "movie_id", "left_anti")
 
 
@@ -164,7 +164,8 @@ FROM (VALUES (0), (25), (30), (75), (500)) v(t)
 """
 
 UNRATED_CATALOG_MOVIES_SQL = """
-SELECT * FROM movies m WHERE NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.movie_id = m.movie_id)
+SELECT * FROM movies m WHERE NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.movie_id = m.movie_id
+                                       AND r.rating IS NOT NULL AND NOT isnan(r.rating))
 """
 
 LOOKUP_RATING_PAIR_SQL = """

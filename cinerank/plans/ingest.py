@@ -271,7 +271,7 @@ PARSED_RATING_LINES_SQL = f"""
    CASE WHEN n >= 3 AND regexp_full_match(f0, '[0-9]+') AND try_cast(f0 AS HUGEINT) BETWEEN 1 AND 2147483647
          AND regexp_full_match(f1, '[0-9]+') AND try_cast(f1 AS HUGEINT) BETWEEN 1 AND 2147483647
          AND regexp_full_match(f2, '[0-9]+(\\.[0-9]+)?') AND CAST(f2 AS DOUBLE) BETWEEN 0.5 AND 5.0
-         AND (f3 IS NULL OR f3 = '' OR (regexp_full_match(f3, '[0-9]+') AND try_cast(f3 AS BIGINT) IS NOT NULL))
+         AND (f3 IS NULL OR f3 = '' OR (regexp_full_match(f3, '[0-9]+') AND try_cast(f3 AS BIGINT) <= 253402300799999))
    THEN true ELSE false END AS ok
  FROM (SELECT source_file, line_no, line, arrived_at, len(f) AS n,
          {_TRIM.format('f[1]')} AS f0, {_TRIM.format('f[2]')} AS f1, {_TRIM.format('f[3]')} AS f2,

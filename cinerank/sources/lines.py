@@ -35,6 +35,8 @@ BOM = "\ufeff"
 MAX_ID = 2147483647
 # Epoch values at or above this are read as milliseconds.
 MILLIS_FROM = 10**11
+# The last millisecond of the year 9999.
+MAX_MILLIS = 253_402_300_799_999
 
 _DIGITS = r"^[0-9]+\z"
 _DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
@@ -111,11 +113,12 @@ def with_parsed_ratings(lines: DataFrame) -> DataFrame:
         .when(~c("_d2"), F.lit("rating is not a plain decimal"))
         .when(r.isNull() | (r < 0.5) | (r > 5.0), F.lit("rating out of range"))
         .when(c("_has_time") & e.isNull(), F.lit("timestamp is not a plain integer"))
+        .when(c("_has_time") & (e > MAX_MILLIS), F.lit("timestamp out of range"))
     )
     s = s.select("*", reason.alias("_reason"))
     valid = c("_reason").isNull()
     rated_at = F.when(
-        c("_has_time"),
+        c("_has_time") & (e <= MAX_MILLIS),
         F.when(e >= MILLIS_FROM, F.timestamp_millis(e)).otherwise(F.timestamp_seconds(e)),
     )
     return s.select(

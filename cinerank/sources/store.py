@@ -2,7 +2,7 @@
 
 All state lives under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so any executor and a restarted driver see it.
-Only a local session without that setting gets a fresh folder of its own.
+Without that setting it lies below Spark's warehouse folder.
 
 Tables are written as numbered versions (``NAME/v=N``); a version counts
 only once its ``_SUCCESS`` marker exists, so a job stopped mid-write leaves
@@ -15,14 +15,10 @@ ever deletes or overwrites what an earlier run left behind.
 from __future__ import annotations
 
 import hashlib
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state, from ``spark.checkpoint.dir``."""
@@ -33,14 +29,10 @@ def work_root(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    key = id(spark.sparkContext)
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="cinerank-")
-        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOTS[key], "rdd"))
-    return _LOCAL_ROOTS[key]
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cinerank-state"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    return root
 
 
 # Version of the folder layout below the state root; state written under
@@ -57,6 +49,22 @@ def input_key(*items: object) -> str:
     return hashlib.sha1(repr(items).encode()).hexdigest()[:16]
 
 
+def files_key(spark: SparkSession, *paths: str) -> str:
+    """Short key naming the files below ``paths`` with their sizes and times.
+
+    It changes whenever a file is added, removed or rewritten.
+    """
+    found = []
+    for path in paths:
+        fs, jpath = _hadoop_fs(spark, path)
+        if fs.exists(jpath):
+            files = fs.listFiles(jpath, True)
+            while files.hasNext():
+                f = files.next()
+                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return input_key(*sorted(found))
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -99,14 +107,6 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return path
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Latest committed version of a table, or None when there is none."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
-
-
 def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new committed version and read it back."""
     path = write_version(df, table_dir, partition_by)

@@ -82,10 +82,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema.
 
     Only the declared columns are read, so the scan's ReadSchema stays as
-    narrow as the schema and Catalyst prunes further per query.
+    narrow as the schema and Catalyst prunes further per query. A table that
+    lacks a declared column is an error.
     """
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    schema, path = SCHEMAS[name], table_path(data_dir, name)
+    if missing := sorted(set(schema.names) - set(spark.read.parquet(path).columns)):
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
