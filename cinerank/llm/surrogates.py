@@ -16,15 +16,15 @@ from cinerank.llm.common import checkpointed, table, text_of
 
 #: What counts as personal, by kind; earlier kinds win where two could begin.
 KINDS = {
-    "email": r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+%-])[\w.+%-]++@[\w-]+(?:\.[\w-]+)+",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=[=\"'])(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{12,}\b|\b(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{24,}\b",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
-    "woman": r"(?<=\b(?:Mrs\.|Mrs|Ms\.|Ms|Mme|Frau|Sra\.|г-жа) )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
-    "man": r"(?<=\b(?:Mr\.|Mr|Herr|Sr\.|г-н) )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "woman": r"(?=\p{Lu})(?<=(?<!\p{L})(?:Mrs\.|Mrs|Ms\.|Ms|Mme|Frau|Sra\.|г-жа) )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "man": r"(?=\p{Lu})(?<=(?<!\p{L})(?:Mr\.|Mr|Herr|Sr\.|г-н) )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
-PATTERN = "(?U)" + "|".join(KINDS.values())
+PATTERN = "|".join(KINDS.values())
 #: Endings that given names of each gender take, by script.
 ENDINGS = {"woman": ("a", "а"), "man": ("o", "н")}
 #: Letters that replace letters of each script.
