@@ -1,9 +1,10 @@
 """Sharding by vector bin packing: shards alike in bytes, tokens and rows.
 
-Documents with equal texts form a group and share a shard. Small groups are bundled by hash,
-and a group that holds more than a thousandth of the corpus is cut into pieces by doc_id, so a
-few thousand units remain at any corpus size. Those are placed one by one, largest first, into
-the shard where the dot product of the unit and the shard's free capacity is highest.
+Documents with equal texts form a group and share a shard, unless the group is larger than one.
+Small groups are bundled by hash, and a group that holds more than a thousandth of the corpus is
+numbered in pieces by doc_id, so a few thousand units remain at any corpus size. Those are placed
+one by one, largest first, into the shard where the dot product of the unit and the shard's free
+capacity is highest. The pieces of a group that fits a shard are placed as one.
 """
 
 from __future__ import annotations
@@ -29,6 +30,19 @@ def place(units: np.ndarray, shards: int) -> np.ndarray:
     return found
 
 
+def joined(units: np.ndarray, sizes: np.ndarray, shards: int) -> np.ndarray:
+    """Which units are placed as one: those with equal numbers.
+
+    Pieces of a group stay together unless it has more bytes, tokens or rows than an even shard.
+    """
+    first = np.where(units < 0, -(-units // (2 * SHARE) * 2 * SHARE), units)
+    _, group = np.unique(first, return_inverse=True)
+    whole = np.zeros((len(units), sizes.shape[1]))
+    np.add.at(whole, group, sizes)
+    split = (whole * shards > sizes.sum(axis=0)).any(axis=1)[group]
+    return np.unique(np.where(split, units, first), return_inverse=True)[1]
+
+
 def pack_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Shard and slot of each document.
 
@@ -54,8 +68,11 @@ def pack_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     rows = rows.join(large, "text_hash", "left").withColumn("unit", unit.cast("long"))
     units = rows.groupBy("unit").agg(*sums).orderBy("unit").collect()
     vectors = np.array([[u.bytes, u.words, u.rows] for u in units], float).reshape(-1, 3)
+    together = joined(np.array([u.unit for u in units], np.int64), vectors, shards)
+    sizes = np.zeros((together.max(initial=-1) + 1, 3))
+    np.add.at(sizes, together, vectors)
     plan, filled = [], [0] * shards
-    for u, shard in zip(units, place(vectors, shards).tolist()):
+    for u, shard in zip(units, place(sizes, shards)[together].tolist()):
         plan.append((u.unit, shard, filled[shard]))
         filled[shard] += u.rows
     plan = docs.sparkSession.createDataFrame(plan, "unit long, shard int, first long")

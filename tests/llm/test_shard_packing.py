@@ -25,5 +25,13 @@ def test_shards_are_near_equal_and_gapless(documents):
     assert all(len(s) == 1 for text, s in where.items() if text != zlib.crc32(b"same text"))
 
 
+def test_copies_share_a_shard_in_a_small_table(documents):
+    texts = [f"text {k} " + "w " * (k % 50) for k in range(400)] + [f"copied {k % 20}" for k in range(200)]
+    where = defaultdict(set)
+    for r in pack_shards(documents(list(enumerate(texts)))).collect():
+        where[r.text_crc32].add(r.shard)
+    assert len(where) == 420 and all(len(s) == 1 for s in where.values())
+
+
 def test_empty_table(documents):
     assert pack_shards(documents([])).count() == 0
