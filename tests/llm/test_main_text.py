@@ -20,6 +20,28 @@ def test_open_blocks_follow_their_neighbours_without_an_article():
     assert main_text(f"<div><a href='/'>Home</a></div><div>Top</div><h1>Title</h1><p>{LONG}</p><p>End.</p>") == f"Title {LONG} End."
 
 
+def test_a_head_without_an_end_tag_hides_only_itself():
+    for body in ("<body>", "", "<div>"):
+        assert main_text(f"<html><head><meta charset=utf-8><title>T</title>{body}<p>{LONG}") == LONG
+
+
+def test_a_wrapper_named_after_its_parts_keeps_its_article():
+    side = "<div class='sidebar'><p>Read on: the story of the man who was in the sea for a day and a night, and of the dog.</p></div>"
+    comments = f"<div id='comments'><article><p>{LONG}</p></article></div>"
+    for name in ("layout with-sidebar", "sidebar-left"):
+        assert main_text(f"<body><div class='{name}'><h1>Title</h1><p>{LONG}</p>{side}</div><div>Imprint</div>").startswith(f"Title {LONG}")
+        assert "Read on" not in main_text(f"<body><div class='{name}'><h1>Title</h1><p>{LONG}</p>{side}</div>")
+        assert main_text(f"<body><div class='{name}'><article><p>{LONG}</p></article>{side}</div>") == LONG
+    assert main_text(f"<main><p>{LONG}</p><p>{LONG}</p>{comments}{comments}</main>") == f"{LONG} {LONG}"
+
+
+def test_text_in_other_languages_without_an_article_element():
+    polish = "Deszcz padał przez cały dzień, a woda spływała z dachów miasta prosto do rzeki, która wieczorem wystąpiła z brzegów."
+    chinese = "大雨下了一整天，雨水从城里的屋顶流进河里，到了晚上河水漫过了堤岸，许多人离开了家。"
+    for text in (polish, chinese):
+        assert main_text(f"<nav><a href='/'>Start</a></nav><p>{text}</p><div class='footer'>{text}</div>") == text
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (4, "u", "plain"), (None, "u", f"<p>{LONG}" * 2000), (4, "u", "plain")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
