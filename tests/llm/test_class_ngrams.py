@@ -31,5 +31,16 @@ def test_base_scores_by_hand_and_a_better_model_on_held_out_text(documents, monk
     assert sum(r.score for r in got if r.held_out) > 0.8 * sum(r.base_score for r in got if r.held_out)
 
 
+def test_words_beyond_the_clustered_ones_learn_their_class(documents, monkeypatch):
+    monkeypatch.setattr(class_ngrams, "FREQUENT", 1500)
+    rng = random.Random(4)
+    # Nouns and verbs alternate; all have five bytes, and most are too rare to be clustered.
+    nouns, verbs = [f"n{k:04}" for k in range(3000)], [f"v{k:04}" for k in range(3000)]
+    rows = [(k, " ".join(rng.choice(verbs if j % 2 else nouns) for j in range(60))) for k in range(1500)]
+    held = [r for r in class_ngrams.score_documents(documents(rows)).collect() if r.held_out]
+    # Knowing which kind comes next halves the choice: log10(2) for each word, less what the ends cost.
+    assert sum(r.score - r.base_score for r in held) > 0.25 * sum(r.n_tokens for r in held)
+
+
 def test_empty_table(documents):
     assert class_ngrams.score_documents(documents([])).count() == 0
