@@ -2,14 +2,14 @@
 
 The most frequent words are assigned to classes by exchange: each word moves to the class that
 raises the likelihood of the training text most, until few move. All other words of the training
-text, however many, then join the class that suits their neighbours best, in parallel rounds that
-keep only counts between classes on the driver. The text's probability is the product of class
+text, however many, then join the class that suits their neighbours best, all in parallel, with
+only counts between classes on the driver. The text's probability is the product of class
 transitions and of each word's share of its class, both smoothed. A word not seen in training
 counts to the class that most words of its length belong to.
 
 Frequent words are looked up in a broadcast table of bounded size; counts and classes of all
 others come by a join, so no table that grows with the vocabulary is broadcast. While classes are
-being found, a neighbour outside that table stands for the words of its length.
+being chosen, a neighbour without one stands for the words of its length.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from cinerank.llm.hashing import Lookup, column_bytes, mix, slices, span_hashes,
 
 #: Words that exchange clustering assigns one by one, classes of all words, and sweeps over the former.
 CLUSTERED, CLASSES, SWEEPS = 1024, 48, 6
-#: Rounds in which all other words choose their class.
-ROUNDS = 2
+#: Occurrences in average surroundings that each other word starts with, so that few sightings decide little.
+PRIOR = 5.0
 #: Upper lengths in bytes of the groups of words without a class yet; longer ones form one more.
 LENGTHS = (4, 8, 12)
 #: Words whose counts and classes are broadcast, 5 MB in all.
@@ -133,6 +133,8 @@ def _choose_classes(training: DataFrame, frequent, pairs: np.ndarray) -> DataFra
     """The class (`class`) of each word but the clustered ones, given the counts between states."""
     after, before = pairs[:CLASSES].T + 0.5, pairs[:, :CLASSES] + 0.5
     after, before = np.log(after / after.sum(axis=0)), np.log(before / before.sum(axis=0))
+    left, right = pairs[:, CLASSES:-1].sum(axis=1), pairs[CLASSES:-1].sum(axis=0)
+    usual = PRIOR * (left @ before / max(1, left.sum()) + right @ after / max(1, right.sum()))
     gains = training.sparkSession.sparkContext.broadcast((before[:, None] + after[None]).reshape(-1, CLASSES).astype(np.float32))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +176,7 @@ def _choose_classes(training: DataFrame, frequent, pairs: np.ndarray) -> DataFra
             upto = max(done + 1, int(np.searchsorted(ends, first[done] + (1 << 14), "right")))
             a, b = first[done], ends[upto - 1]
             value = np.add.reduceat(gains.value[around[a:b]] * times[a:b, None], first[done:upto] - a, axis=0)
-            yield pa.record_batch({"word": found[first[done:upto]].view(np.int64), "class": pa.array(value.argmax(axis=1), pa.int32())})
+            yield pa.record_batch({"word": found[first[done:upto]].view(np.int64), "class": pa.array((value + usual).argmax(axis=1), pa.int32())})
             done = upto
 
     return training.mapInArrow(surroundings, "word long, seen long").repartition("word").mapInArrow(choose, "word long, class int")
@@ -209,12 +211,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     member = np.eye(STATES)[classes]
     pairs = member.T @ pairs @ member
     known = np.r_[classes[:seeds], CLASSES + bands[seeds:]]
-    for k in range(ROUNDS):
-        frequent = context.broadcast((keys, known, CLASSES))
-        if k:
-            pairs = _matrix(training.mapInArrow(_pair_counter(frequent, STATES), "pair long, n long"), STATES)
-        vocabulary = checkpointed(counts.join(_choose_classes(training, frequent, pairs), "word", "left"))
-        known = np.r_[classes[:seeds], most_frequent(vocabulary, "class")[2][seeds:]]
+    frequent = context.broadcast((keys, known, CLASSES))
+    vocabulary = checkpointed(counts.join(_choose_classes(training, frequent, pairs), "word", "left"))
+    known = np.r_[classes[:seeds], most_frequent(vocabulary, "class")[2][seeds:]]
 
     # Words and kinds of words in each class, for a word's share of it.
     size, kind, usual = np.zeros(STATES), np.zeros(STATES), np.zeros((len(LENGTHS) + 1, CLASSES))
