@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
     return (conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir") + "/checkpoints").rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` as a table in the shared folder and read it from there.
+
+    Unlike a checkpoint, later reads take only the columns they use.
+    """
+    path = f"{shared_folder(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder and read it from there."""
     context = df.sparkSession.sparkContext

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import string
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -29,14 +30,15 @@ def tokenizer_json(spark: SparkSession, name: str, folder: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def load(text: str):
-    """A tokenizer that runs in the calling thread."""
+def load(text: str, plain: bool = False):
+    """A tokenizer that runs in the calling thread. `plain`: special tokens' strings in texts are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(text)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = plain
     return tokenizer
 
 
@@ -67,6 +69,8 @@ _STOPS[list(b".,;:!?")] = True
 class PieceEncoder:
     """Token ids of pieces, each distinct piece encoded once."""
 
+    cut = staticmethod(pieces)
+
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self._reset()
@@ -127,9 +131,15 @@ class PieceEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids start (one more at the end)."""
-        starts, ends, bounds = pieces(data, offsets)
+        starts, ends, bounds = self.cut(data, offsets)
         slots = self.slots_of(data, starts, ends, span_hashes(data, starts, ends))
         lengths = self.lengths[slots]
         upto = np.r_[0, np.cumsum(lengths)]
         at = np.repeat(self.ends[slots] - upto[1:], lengths)
         return self.ids[at + np.arange(upto[-1])], upto[bounds]
+
+
+@lru_cache(maxsize=2)
+def worker_encoder(text: str, plain: bool = False) -> PieceEncoder:
+    """This process's encoder for a tokenizer file; tasks that follow find its pieces known."""
+    return PieceEncoder(load(text, plain))
