@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cinerank.llm import wavelet
 from cinerank.llm.common import shared_folder, table, text_of
 from cinerank.llm.hashing import slices
-from cinerank.llm.pieces import PieceEncoder, load, tokenizer_json
+from cinerank.llm.pieces import tokenizer_json, worker_encoder
 
 SHARD_TOKENS = 1 << 20
 
@@ -36,7 +36,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, folder
     model = tokenizer_json(docs.sparkSession, tokenizer, folder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, shard = PieceEncoder(load(model.value)), TaskContext.get().partitionId(), 0
+        encoder, part, shard = worker_encoder(model.value), TaskContext.get().partitionId(), 0
         ids, lengths, tokens = [], [], []
 
         def finished() -> pa.RecordBatch:
