@@ -50,15 +50,15 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], name: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows with about SLICE bytes of text (or one longer text): rows, bytes, offsets."""
+def slices(batches: Iterator[pa.RecordBatch], name: str = "text", size: int = SLICE) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with about `size` bytes of text (or one longer text): rows, bytes, offsets."""
     for batch in batches:
         if not batch.num_rows:
             continue
         data, offsets = column_bytes(batch.column(name))
         start = 0
         while start < batch.num_rows:
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE, "right")) - 1)
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             part = offsets[start : end + 1]
             yield batch.slice(start, end - start), data[part[0] : part[-1]], part - part[0]
             start = end

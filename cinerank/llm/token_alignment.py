@@ -144,6 +144,8 @@ def _written_groups(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.nda
     return flat[flat != 0], np.cumsum(sizes)[a_upto + b_upto - 1]
 
 
+#: Text in a block of documents, which takes a worker about 200 times as much memory; longer texts are blocks of their own.
+BLOCK_BYTES = 1 << 20
 BLOCK = """block long, doc_id array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups array<string>,
     pairs array<long>, holders array<int>, bounds array<int>, held array<int>, times array<int>"""
 
@@ -164,7 +166,7 @@ def align_blocks(docs: DataFrame, a: str, b: str, folder: str | None = None) ->
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (a_encoder, left), (b_encoder, right) = _byte_level(tokenizer.value), _blank_level(model.value)
         part = TaskContext.get().partitionId()
-        for number, (rows, data, offsets) in enumerate(slices(batches)):
+        for number, (rows, data, offsets) in enumerate(slices(batches, size=BLOCK_BYTES)):
             data, offsets = _behind_a_space(data, offsets)
             (a, of_a), (b, of_b) = a_encoder.encode(data, offsets), b_encoder.encode(data, offsets)
             usable = _spelled(data, offsets, a, of_a, left) & _spelled(data, offsets, b, of_b, right)
