@@ -162,10 +162,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that pass, with all their columns."""
-    texts = docs.select("doc_id", "lang", "source", text_of(docs).alias("text"))
-    estimates = group_estimates(checkpointed(with_vector(with_statistics(texts.drop("doc_id")))))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", text_of(docs).alias("text"))
-    return _judged(with_vector(with_statistics(rows)), estimates).where("kept").select("row.*")
+    texts = docs.select("lang", "source", text_of(docs).alias("text"))
+    estimates = group_estimates(checkpointed(with_vector(with_statistics(texts))))
+    rows = with_vector(with_statistics(docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", text_of(docs).alias("text"))))
+    # Filters do not pass a generator: without it, the one below would repeat every step that counts words.
+    counted = rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    return _judged(counted, estimates).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
