@@ -23,6 +23,8 @@ from cinerank.llm.hashing import mix, slices
 LENGTH = 128
 #: Windows that each language gives for training, and the most that one document gives.
 TRAINING_WINDOWS, PER_DOCUMENT = 6000, 4
+#: Languages that are learned at most.
+LANGUAGES = 200
 #: Windows that are cut out of a slice of texts at a time.
 PART = 1 << 14
 UNKNOWN = "und"
@@ -51,42 +53,34 @@ def cut_windows(padded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return windows
 
 
-_FACTORS = mix(np.arange(1, LENGTH // 8 + 1, dtype=np.uint64)) | np.uint64(1)
-
-
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's training windows: for each language the distinct ones with the smallest hashes.
-
-    Up to PER_DOCUMENT windows from anywhere in each text take part.
-    """
-    chosen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    """Up to PER_DOCUMENT windows from anywhere in each text."""
     for rows, data, offsets in slices(batches):
         starts, owner, first = text_windows(data, offsets)
         rank = mix((starts - offsets[owner]).astype(np.uint64) + mix(np.diff(offsets).astype(np.uint64))[owner])
         order = np.lexsort((rank, owner))
         order = order[np.arange(len(order)) - first[owner] < PER_DOCUMENT]
         windows = cut_windows(np.append(data, np.full(LENGTH, 32, np.uint8)), starts[order], offsets[1:][owner[order]])
-        hashes = mix((windows.view(np.uint64) * _FACTORS).sum(axis=1))
-        languages = rows.column("lang").to_numpy(zero_copy_only=False)[owner[order]]
-        for lang in set(languages):
-            mine = languages == lang
-            before = chosen.get(lang, (hashes[:0], windows[:0]))
-            known, at = np.unique(np.concatenate([before[0], hashes[mine]]), return_index=True)
-            chosen[lang] = known[:TRAINING_WINDOWS], np.concatenate([before[1], windows[mine]])[at[:TRAINING_WINDOWS]]
-    for lang, (hashes, windows) in chosen.items():
-        yield pa.record_batch({"lang": [lang] * len(hashes), "rank": pa.array(hashes.view(np.int64)), "bytes": pa.array([w.tobytes() for w in windows], pa.binary())})
+        yield pa.record_batch({"lang": rows.column("lang").take(pa.array(owner[order])), "bytes": pa.array([w.tobytes() for w in windows], pa.binary())})
 
 
 def fit(labelled: DataFrame) -> tuple[Network, list[str]] | None:
-    """A network for the languages in `labelled` (text, lang), or None without any labelled text.
+    """A network for the languages in `labelled` (doc_id, text, lang), or None without any labelled text.
 
-    The driver receives at most TRAINING_WINDOWS windows of each language. The choice depends on
-    the texts alone, not on how the table is dealt out, and copies of a text count once.
+    Learns the LANGUAGES most frequent ones. For each, a hash of doc_id picks about
+    TRAINING_WINDOWS documents (all, where there are fewer), and the driver receives at most
+    TRAINING_WINDOWS of their windows. The choice depends on the documents alone, not on how the
+    table is dealt out.
     """
-    usable = labelled.select(text_of(labelled).alias("text"), F.col("lang").cast("string").alias("lang")).where("lang is not null and text rlike '\\\\p{L}'")
-    windows = usable.mapInArrow(_sampled, "lang string, rank long, bytes binary").distinct()
-    # Unsigned order of the hashes, as within the tasks.
-    order = Window.partitionBy("lang").orderBy(F.col("rank") < 0, "rank", "bytes")
+    rows = labelled.select("doc_id", text_of(labelled).alias("text"), F.col("lang").cast("string").alias("lang")).where("lang is not null")
+    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    if not counts:
+        return None
+    shares = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, TRAINING_WINDOWS / r["count"]))])
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    chosen = rows.where(place < F.try_element_at(shares, F.col("lang"))).where(F.col("text").rlike(r"\p{L}"))
+    windows = chosen.select("text", "lang").mapInArrow(_sampled, "lang string, bytes binary").distinct()
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("bytes"), "bytes")
     sample = windows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TRAINING_WINDOWS).toPandas().sort_values(["lang", "n"])
     if sample.empty:
         return None
