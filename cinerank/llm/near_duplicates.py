@@ -28,6 +28,8 @@ from cinerank.llm.common import checkpointed, table, text_of
 from cinerank.llm.hashing import mix, slices, word_hashes
 
 WORDS = 5
+#: Text that a task works on at a time.
+SLICE = 1 << 20
 THRESHOLD = 75
 BANDS, ROWS = 32, 4
 MINIMA = 256
@@ -74,7 +76,7 @@ def _set_id(hashes: np.ndarray) -> bytes:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in slices(batches):
+    for rows, data, offsets in slices(batches, size=SLICE):
         words, bounds = word_hashes(data, offsets)
         sizes, ids, minima, flips = [], [], [], []
         for a, b in zip(bounds, bounds[1:]):
@@ -102,7 +104,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in slices(batches):
+    for rows, data, offsets in slices(batches, size=SLICE):
         words, bounds = word_hashes(data, offsets)
         found = [shingles(words[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
         yield pa.record_batch({"set_id": rows.column("set_id"), "shingles": pa.array(found, pa.list_(pa.int64()))})
