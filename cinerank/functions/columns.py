@@ -84,3 +84,9 @@ def hour_start(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     secs = F.unix_seconds(c)
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
+
+
+def month_start(ts: Column | str) -> Column:
+    """First day of a timestamp's UTC month, independent of the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(c) / 86_400_000_000).cast("int")), "month")

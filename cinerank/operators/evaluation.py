@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.operators.joins import bounded_broadcast
 from cinerank.operators.stats import global_mean
 
 
@@ -59,6 +60,25 @@ def mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
+def offset_baselines(train: DataFrame, test: DataFrame, shrinkage: float = 10.0) -> DataFrame:
+    """Test error of the training mean plus offsets for users, for movies, and for both.
+
+    A movie's offset is the sum of its ratings' distances from the mean, divided by their number
+    plus ``shrinkage``; a user's offset does the same with what mean and movie leave. Users and
+    movies without training ratings have none. Returns baseline, rmse and n_scored.
+    """
+    mean = global_mean(train).select("mean_rating").scalar()
+    rest = F.col("rating") - mean
+    shrunk = lambda left: F.sum(left) / (F.count(F.lit(1)) + shrinkage)
+    movies = bounded_broadcast(train.groupBy("movie_id").agg(shrunk(rest).alias("movie_offset")))
+    users = train.join(movies, "movie_id").groupBy("user_id").agg(shrunk(rest - F.col("movie_offset")).alias("user_offset"))
+    known = test.join(movies, "movie_id", "left").join(users, "user_id", "left").na.fill(0.0, ["movie_offset", "user_offset"])
+    offsets = {"user": F.col("user_offset"), "movie": F.col("movie_offset"), "movie_and_user": F.col("movie_offset") + F.col("user_offset")}
+    error = lambda offset: F.sqrt(F.avg((rest - offset) ** 2))
+    wide = known.agg(F.count(F.lit(1)).alias("n_scored"), *[error(offset).alias(name) for name, offset in offsets.items()])
+    return wide.unpivot("n_scored", list(offsets), "baseline", "rmse").select("baseline", "rmse", "n_scored")
+
+
 def cold_start_pairs(train: DataFrame, test: DataFrame) -> DataFrame:
     """Distinct test pairs whose user or movie never occurs in training."""
     users = train.select("user_id").distinct().withColumn("_known_user", F.lit(True))

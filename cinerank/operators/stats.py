@@ -13,7 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.columns import is_usable_rating, leaderboard_order
+from cinerank.functions.columns import is_usable_rating, leaderboard_order, month_start
+from cinerank.operators.joins import bounded_broadcast
 
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
@@ -165,3 +166,43 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def genre_stats(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Rated movies, ratings and their mean per genre, also with every movie weighing the same.
+
+    Ratings are summed per movie first, so only one row per movie meets its genres. A genre
+    that a movie names twice counts once; ``(no genres listed)`` is a genre like any other.
+    """
+    per_movie = movie_stats(ratings).join(catalogue.select("movie_id", "genres"), "movie_id")
+    names = F.array_distinct(F.filter(F.split("genres", r"\|"), lambda name: name != ""))
+    return (
+        per_movie.select(F.explode(names).alias("genre"), "n_ratings", "avg_rating")
+        .groupBy("genre")
+        .agg(
+            F.count(F.lit(1)).alias("n_movies"),
+            F.sum("n_ratings").alias("n_ratings"),
+            (F.sum(F.col("n_ratings") * F.col("avg_rating")) / F.sum("n_ratings")).alias("avg_rating"),
+            F.avg("avg_rating").alias("avg_movie_rating"),
+        )
+    )
+
+
+def monthly_stats(ratings: DataFrame) -> DataFrame:
+    """Rating count and mean per movie and UTC month of the rating; rows without a time are left out."""
+    dated = usable_ratings(ratings).where("rated_at is not null")
+    return dated.groupBy("movie_id", month_start("rated_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
+    )
+
+
+def user_bias(ratings: DataFrame) -> DataFrame:
+    """Each user's mean deviation from the means of the movies they rated.
+
+    The movies' means are a small side that is checked and sent to the ratings, so the featured
+    movie's rows stay where they are. Deviations below 1e-9 are rounding errors and count as 0.
+    """
+    means = movie_stats(ratings).select("movie_id", "avg_rating")
+    deviations = usable_ratings(ratings).join(bounded_broadcast(means), "movie_id")
+    found = deviations.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(F.col("rating") - F.col("avg_rating")).alias("bias"))
+    return found.select("user_id", "n_ratings", F.when(F.abs("bias") < 1e-9, 0.0).otherwise(F.col("bias")).alias("rating_bias"))

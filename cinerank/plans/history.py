@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import sketches, splits, stats
+from cinerank.operators import similarity, sketches, splits, stats
 from cinerank.sources import tables
 
 LEADERBOARD_MORE_THAN = 500
@@ -103,6 +103,30 @@ def lookup_rating_pair(
     return ratings.join(F.broadcast(first), ["user_id", "movie_id"], "left_semi")
 
 
+def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per genre, also with every movie weighing the same, to compare genres fairly."""
+    return stats.genre_stats(tables.movie_ratings(spark, data_dir), tables.movies(spark, data_dir))
+
+
+def monthly_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per movie and month, to spot sudden swings."""
+    return stats.monthly_stats(tables.movie_ratings(spark, data_dir))
+
+
+def user_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much higher or lower each user rates than others rate the same movies."""
+    return stats.user_bias(tables.movie_ratings(spark, data_dir))
+
+
+def similar_movies(spark: SparkSession, data_dir: str, more_than: int = RECOMMEND_MORE_THAN, k: int = 20) -> DataFrame:
+    """For every well-supported movie, the k movies that the same people like and dislike."""
+    ratings, catalogue = tables.movie_ratings(spark, data_dir), tables.movies(spark, data_dir)
+    supported = stats.above_support(stats.movie_stats(ratings), more_than).join(catalogue, "movie_id", "left_semi").select("movie_id")
+    titles = catalogue.select(F.col("movie_id").alias("similar_movie_id"), "title")
+    best = similarity.most_similar(similarity.movie_similarities(ratings, supported), k)
+    return best.join(titles, "similar_movie_id").select("movie_id", "similar_rank", "similar_movie_id", "title", "similarity", "n_common")
+
+
 # DuckDB statements stating what the jobs above return, over views named
 # after the input tables; the tests compare each job with its statement.
 USABLE = "rating IS NOT NULL AND NOT isnan(rating)"
@@ -193,3 +217,37 @@ def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFr
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users, movies and pairs."""
     return sketches.approx_distinct(tables.movie_ratings(spark, data_dir))
+
+GENRE_RATING_STATS_SQL = f"""
+WITH m AS (SELECT s.movie_id, n_ratings, avg_rating, unnest(list_distinct(string_split(genres, '|'))) AS genre
+           FROM ({MOVIE_RATING_STATS_SQL}) s JOIN movies USING (movie_id))
+SELECT genre, count(*) AS n_movies, CAST(sum(n_ratings) AS BIGINT) AS n_ratings,
+       sum(n_ratings * avg_rating) / sum(n_ratings) AS avg_rating, avg(avg_rating) AS avg_movie_rating
+FROM m WHERE genre <> '' GROUP BY genre
+"""
+
+MONTHLY_MOVIE_RATINGS_SQL = f"""
+SELECT movie_id, CAST(date_trunc('month', CAST(rated_at AS TIMESTAMP)) AS DATE) AS month, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM movie_ratings WHERE {USABLE} AND rated_at IS NOT NULL GROUP BY ALL
+"""
+
+USER_RATING_BIAS_SQL = f"""
+SELECT user_id, count(*) AS n_ratings,
+       CASE WHEN abs(avg(rating - avg_rating)) < 1e-9 THEN 0 ELSE avg(rating - avg_rating) END AS rating_bias
+FROM movie_ratings JOIN ({MOVIE_RATING_STATS_SQL}) USING (movie_id) WHERE {USABLE} GROUP BY user_id
+"""
+
+SIMILAR_MOVIES_SQL = f"""
+WITH latest AS (SELECT user_id, movie_id, rating FROM movie_ratings WHERE rating BETWEEN 0.5 AND 5.0
+                QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1),
+d AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS x FROM latest),
+c AS (SELECT d.* FROM d WHERE movie_id IN (SELECT movie_id FROM ({TITLED_MOVIE_STATS_SQL}) WHERE n_ratings > 75)),
+q AS (SELECT movie_id, sum(x * x) AS s FROM c GROUP BY movie_id),
+p AS (SELECT a.movie_id, b.movie_id AS similar_movie_id, sum(a.x * b.x) AS xy, count(*) AS n_common
+      FROM c a JOIN c b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+r AS (SELECT p.*, round(xy / nullif(sqrt(q.s * o.s), 0), 9) AS similarity
+      FROM p JOIN q USING (movie_id) JOIN q o ON o.movie_id = similar_movie_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS INTEGER) AS similar_rank,
+       similar_movie_id, (SELECT title FROM movies m WHERE m.movie_id = similar_movie_id) AS title, similarity, n_common
+FROM r WHERE similarity > 0 QUALIFY similar_rank <= 20
+"""

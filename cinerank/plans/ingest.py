@@ -125,6 +125,37 @@ def movie_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_movie_files(spark, data_dir).rejected(spark, QUARANTINE_SCHEMA)
 
 
+def rating_text_load(spark: SparkSession, folder: str) -> FileLoad:
+    """The load of the rating text files that arrive in ``folder``."""
+    return FileLoad(_state(spark, folder, "rating_texts"), L.with_parsed_ratings, L.RATING_COLUMNS, L.QUARANTINE_COLUMNS, rating_file_audit)
+
+
+def movie_text_load(spark: SparkSession, folder: str) -> FileLoad:
+    """The load of the catalogue text files that arrive in ``folder``."""
+    return FileLoad(_state(spark, folder, "movie_texts"), L.with_parsed_movies, L.MOVIE_COLUMNS, L.QUARANTINE_COLUMNS, movie_file_audit)
+
+
+def load_rating_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of every valid line in the ``UserID::MovieID::Rating::Timestamp`` files of ``folder``.
+
+    Takes the files that arrived since the last load and returns the ratings of all loads.
+    Invalid lines go to ``rating_text_load(...).rejected``.
+    """
+    load = rating_text_load(spark, folder)
+    load.run_folder(spark, folder)
+    return load.valid(spark, RATING_ROW_SCHEMA).select("user_id", "movie_id", "rating", "rated_at")
+
+
+def load_movie_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rows of every valid line in the ``MovieID::Title::Genres`` files of ``folder``.
+
+    Works like ``load_rating_texts``; titles and genres stay exactly as written.
+    """
+    load = movie_text_load(spark, folder)
+    load.run_folder(spark, folder)
+    return load.valid(spark, MOVIE_ROW_SCHEMA).select("movie_id", "title", "genres")
+
+
 def merge_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating history with the loaded lines upserted, latest rating per pair.
 

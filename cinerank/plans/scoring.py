@@ -38,6 +38,11 @@ def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.mean_baseline(split_part(spark, data_dir, "train"), split_part(spark, data_dir, "test"))
 
 
+def offset_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the training mean with user and movie offsets, which a model has to beat."""
+    return evaluation.offset_baselines(split_part(spark, data_dir, "train"), split_part(spark, data_dir, "test"))
+
+
 def cold_start_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test pairs whose user or movie is absent from training."""
     return evaluation.cold_start_pairs(split_part(spark, data_dir, "train"), split_part(spark, data_dir, "test"))
@@ -108,6 +113,17 @@ SELECT any_value(m.mean_rating) AS mean_rating, sqrt(avg(pow(m.mean_rating - t.r
 FROM {_TEST} t, m
 """
 
+OFFSET_BASELINE_RMSE_SQL = f"""
+WITH tr AS (SELECT *, rating - avg(rating) OVER () AS rest, avg(rating) OVER () AS mean FROM {_SPLIT} WHERE split = 'train'),
+mo AS (SELECT movie_id, sum(rest) / (count(*) + 10) AS movie_offset FROM tr GROUP BY movie_id),
+uo AS (SELECT user_id, sum(rest - movie_offset) / (count(*) + 10) AS user_offset FROM tr JOIN mo USING (movie_id) GROUP BY user_id),
+e AS (SELECT t.rating - (SELECT any_value(mean) FROM tr) AS rest, coalesce(movie_offset, 0) AS m, coalesce(user_offset, 0) AS u
+      FROM {_TEST} t LEFT JOIN mo USING (movie_id) LEFT JOIN uo USING (user_id))
+SELECT 'user' AS baseline, sqrt(avg(pow(rest - u, 2))) AS rmse, count(*) AS n_scored FROM e
+UNION ALL SELECT 'movie', sqrt(avg(pow(rest - m, 2))), count(*) FROM e
+UNION ALL SELECT 'movie_and_user', sqrt(avg(pow(rest - m - u, 2))), count(*) FROM e
+"""
+
 COLD_START_TEST_PAIRS_SQL = f"""
 WITH tr AS (SELECT * FROM {_SPLIT} WHERE split = 'train')
 SELECT user_id, movie_id, user_id NOT IN (SELECT user_id FROM tr) AS unknown_user,
