@@ -105,3 +105,17 @@ def split_baseline(split: DataFrame) -> DataFrame:
         F.col("mean_rating").alias("train_mean"), F.col("rmse").alias("baseline_rmse")
     )
     return sizes.crossJoin(base)
+
+
+def list_quality(lists: DataFrame, liked: DataFrame, k: int) -> DataFrame:
+    """How well lists of ``k`` movies hit what users liked, in one row.
+
+    ``lists`` and ``liked`` hold distinct (user_id, movie_id). Over all users of ``liked``,
+    avg_precision is the mean of listed liked movies / k, and avg_recall that of listed liked
+    movies / liked movies.
+    """
+    hits = liked.join(lists.select("user_id", "movie_id", F.lit(1).alias("listed")), ["user_id", "movie_id"], "left")
+    per_user = hits.groupBy("user_id").agg(F.count("listed").alias("n_hits"), F.count(F.lit(1)).alias("n_liked"))
+    return per_user.agg(
+        F.count(F.lit(1)).alias("n_users"), F.avg(F.col("n_hits") / k).alias("avg_precision"), F.avg(F.col("n_hits") / F.col("n_liked")).alias("avg_recall")
+    )

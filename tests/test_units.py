@@ -241,17 +241,18 @@ def test_recommendations_match_brute_force_across_pieces(spark):
     support = stats.above_support(stats.movie_stats(ratings), 90)
     allowed = {r["movie_id"]: r["n_ratings"] for r in support.collect()}
     # User 4 rates every supported movie (twice), so nothing is left to recommend;
-    # user 999 is unknown to the model.
+    # user 999 is unknown to the model and gets what the mean of all users' factors gives.
     extra = spark.createDataFrame([(4, m, 3.0) for m in allowed] * 2, "user_id int, movie_id int, rating double")
     known = ratings.unionByName(extra)
     users = spark.createDataFrame([(1,), (2,), (2,), (4,), (7,), (999,)], "user_id int")
     k = 5
-    got = recommend.recommend_unrated(fitted, users, known, support, catalogue, k=k, max_broadcast_rows=7).collect()
+    got = recommend.recommend_unrated(fitted, users, known, support, catalogue, k=k, group_users=2, block_movies=7).collect()
     uf = {r["id"]: np.array(r["features"], dtype=np.float64) for r in fitted.userFactors.collect()}
     mf = {r["id"]: np.array(r["features"], dtype=np.float64) for r in fitted.itemFactors.collect()}
+    uf[999] = np.mean(list(uf.values()), axis=0)
     rated = {(r["user_id"], r["movie_id"]) for r in known.collect()}
     expected = []
-    for u in (1, 2, 4, 7):
+    for u in (1, 2, 4, 7, 999):
         cands = [(-float(uf[u] @ mf[m]), m) for m in allowed if m in mf and (u, m) not in rated]
         for rank, (neg, m) in enumerate(sorted(cands)[:k], start=1):
             expected.append((u, rank, m, -neg, allowed[m], f"t{m}"))
@@ -259,7 +260,7 @@ def test_recommendations_match_brute_force_across_pieces(spark):
                   for r in got)
     assert [r[:3] for r in rows] == [e[:3] for e in sorted(expected)]
     for r, e in zip(rows, sorted(expected)):
-        assert math.isclose(r[3], e[3], rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r[3], e[3], rel_tol=1e-9 if r[0] != 999 else 1e-5, abs_tol=1e-9)
         assert r[4:] == e[4:]
     assert not any(r[0] == 4 for r in rows)
 
