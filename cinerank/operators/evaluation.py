@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,11 @@ def standin_prediction(user: str = "user_id", item: str = "movie_id") -> Column:
     return F.lit(1.0) + raw.cast("double") / F.lit(64.0)
 
 
+def standin_scores(users: np.ndarray, movies: np.ndarray) -> np.ndarray:
+    """``standin_prediction`` of every user for every movie, from columns of their ids."""
+    return 1 + (users * 31 + movies.T * 17) % 257 / 64
+
+
 def prediction_errors(
     predictions: DataFrame, actuals: DataFrame, keys: tuple[str, str] = ("user_id", "movie_id")
 ) -> DataFrame:

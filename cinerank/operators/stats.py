@@ -74,23 +74,15 @@ def top_rated(
     return rank_leaderboard(movie_stats(ratings, key), catalogue, more_than, k, key)
 
 
-def ratings_by_movie(ratings: DataFrame, salt_buckets: int = 64) -> DataFrame:
+def ratings_by_movie(ratings: DataFrame) -> DataFrame:
     """All usable ratings of each movie as one ascending list.
 
-    The lists are first built and sorted per (movie, user-hash bucket), so
-    the sort of a hot movie's ratings is spread over many tasks; only the
-    final concatenation of the sorted pieces meets in one task per movie.
-    The output row of a movie is as large as its rating count by definition.
+    Tasks count how often each movie got each value, and only these counts are shuffled and
+    sorted, so the featured movie costs no more than others until its list is written out.
     """
-    salted = usable_ratings(ratings).withColumn(
-        "_salt", F.pmod(F.xxhash64("user_id", "rated_at"), F.lit(salt_buckets))
-    )
-    pieces = salted.groupBy("movie_id", "_salt").agg(
-        F.array_sort(F.collect_list("rating")).alias("_piece")
-    )
-    return pieces.groupBy("movie_id").agg(
-        F.array_sort(F.flatten(F.collect_list("_piece"))).alias("ratings")
-    )
+    counts = usable_ratings(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    values = counts.groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("rating", "n"))).alias("values"))
+    return values.select("movie_id", F.flatten(F.transform("values", lambda v: F.array_repeat(v["rating"], v["n"]))).alias("ratings"))
 
 
 def global_mean(ratings: DataFrame) -> DataFrame:

@@ -287,8 +287,9 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie totals kept current by folding in only newly delivered files."""
     return incremental.fold_files(
-        _state(spark, data_dir, "movie_totals"),
+        _state(spark, data_dir, "line_totals"),
         tables.movie_ratings(spark, data_dir),
+        store.files_key(spark, tables.table_path(data_dir, "movie_ratings")),
         tables.rating_lines(spark, data_dir),
         L.valid_rating_lines,
     )

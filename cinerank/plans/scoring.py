@@ -80,14 +80,15 @@ def top_predictions_per_user(
 ) -> DataFrame:
     """Each new user's k best stand-in scores among unrated, well-supported movies.
 
-    The support filter runs on the catalogue before candidates are formed,
-    so only supported movies are ever paired with users.
+    Users and movies are scored in blocks, as with a model, so no (user, movie) rows are formed.
     """
-    movies = tables.movies(spark, data_dir)
-    supported = stats.above_support(stats.movie_stats(tables.movie_ratings(spark, data_dir)), more_than)
-    catalogue = movies.join(supported.select("movie_id"), "movie_id", "left_semi")
-    enriched = recommend.enrich_predictions(_scored_candidates(spark, data_dir, catalogue), supported, movies)
-    return recommend.top_per_user(enriched, k)
+    ratings, new = tables.movie_ratings(spark, data_dir), tables.new_user_ratings(spark, data_dir)
+    supported = stats.titled_stats(stats.above_support(stats.movie_stats(ratings), more_than), tables.movies(spark, data_dir))
+    of_id = lambda column: F.array(F.col(column).cast("double")).alias("features")
+    users = new.select("user_id").distinct()
+    known = ratings.select("user_id", "movie_id").unionByName(new.select("user_id", "movie_id")).join(users, "user_id", "left_semi")
+    best = recommend.best_unrated(users.select("user_id", of_id("user_id")), supported.select("movie_id", of_id("movie_id")), known, k, scores_of=evaluation.standin_scores)
+    return best.join(supported, "movie_id").select("user_id", "rec_rank", "movie_id", "title", "prediction", "n_ratings")
 
 
 # DuckDB statements stating what the jobs above return, over views named

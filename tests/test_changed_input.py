@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators import sketches
-from cinerank.plans import history, models
-from cinerank.sources import lines, tables
+from cinerank.plans import history, ingest, models, streams
+from cinerank.sources import lines, store, tables
+from cinerank.streaming import jobs
+from helpers import duckdb_rows, rows
 
 
 def test_a_user_added_between_runs_gets_recommendations(spark, data_root, tmp_path):
@@ -27,6 +29,35 @@ def test_a_user_added_between_runs_gets_recommendations(spark, data_root, tmp_pa
     assert not models.new_user_recommendations(spark, folder, more_than=5).where("user_id = 2000000001").isEmpty()
 
 
+def test_streamed_and_folded_state_follows_the_history(spark, data_root, tmp_path):
+    folder, source = str(tmp_path), f"{data_root}/sf0.001"
+    shutil.copy(f"{source}/rating_lines.parquet", folder)
+    history = tables.movie_ratings(spark, source)
+    history.write.parquet(f"{folder}/movie_ratings.parquet")
+    found = {}
+    for added in (False, True):
+        if added:
+            more = history.limit(300).withColumn("user_id", F.col("user_id") + 500_000)
+            more.write.mode("append").parquet(f"{folder}/movie_ratings.parquet")
+        streamed = streams.stream_merge_rating_drops(spark, folder)
+        batch = ingest.merge_rating_drops(spark, folder)
+        assert rows(streamed.collect()) == rows(batch.collect())
+        found[added] = streamed.count()
+        _, totals = duckdb_rows(folder, ingest.INCREMENTAL_MOVIE_STATS_SQL, ("movie_ratings", "rating_lines"))
+        assert rows(ingest.incremental_movie_stats(spark, folder).collect()) == totals
+    assert found[True] > found[False]
+
+
+def test_changes_are_merged_into_a_base_now_and_then(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_AFTER", 2)
+    source = f"{data_root}/sf0.001"
+    tables.rating_lines(spark, source).repartition(5).write.parquet(f"{tmp_path}/lines")
+    history = tables.movie_ratings(spark, source)
+    merged = jobs.merge_ratings(jobs.line_stream(spark, f"{tmp_path}/lines", 1), history, f"{tmp_path}/state")
+    assert rows(merged.collect()) == rows(ingest.merge_rating_drops(spark, source).collect())
+    assert {"base=0", "base=2", "base=4", "changes=4"} <= set(store.list_names(spark, f"{tmp_path}/state/table"))
+
+
 def test_an_impossible_time_is_set_aside(spark):
     text = [("1::2::4::9999999999999999",), ("1::2::4::253402300799",), ("1::2::4::1600000000000",)]
     rows = spark.createDataFrame(text, "line string")
