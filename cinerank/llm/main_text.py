@@ -4,7 +4,8 @@ The first pass judges each block by stop-word density, length and link density.
 that this leaves open take, in the second pass, the label of the nearest decided neighbours.
 Blocks in menus, footers, adverts and the like are boilerplate from the start. An element whose
 class or id speaks of such parts is no boilerplate if it holds the article itself. Where stop
-words decide for no block, as in other languages, length and link density do.
+words decide for no block, as in other languages, length and link density do, and a page of
+short blocks keeps all that are neither links nor boilerplate.
 """
 
 from __future__ import annotations
@@ -33,6 +34,13 @@ MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|cookies?|consent|notice|popup"
     r"|modal|comments?|disqus|replies|share|social|related|newsletter|subscribe|widget)(?:$|[\s_-])", re.I
 )
+#: Within an article such a word marks a part only where it stands alone or with words for a
+#: container: `share-buttons`, but neither `related-work` nor `article-header`.
+INNER = re.compile(
+    r"(?:^|\s)(?:(?:box|list|section|block|inline|post|article|social|user)[_-])*(?:ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|cookies?|consent|popup"
+    r"|modal|comments?|disqus|replies|share|social|related|newsletter|subscribe|widget)"
+    r"(?:[_-](?:box|list|section|block|area|bar|links?|buttons?|icons?|posts?|articles?|stories|thread|form|signup|slot|unit|wrapper|container|inner|\d+))*(?:$|\s)", re.I
+)
 #: Class names that tell what an element has, not what it is.
 HAS = re.compile(r"(?:^|(?<=\s))(?:with|without|has|no)[_-]\S*", re.I)
 #: Frequent function words of English, German, French and Spanish.
@@ -114,7 +122,7 @@ class _Blocks(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         article = self.elements if tag in ("article", "main") else None
         inside = any(x.article is not None for x in self.open)
-        marked = tag == "form" or tag not in ("html", "body", "article", "main") and bool(names) and bool(MARKS.search(HAS.sub("", names)))
+        marked = tag == "form" or tag not in ("html", "body", "article", "main") and bool(names) and bool((INNER if inside else MARKS).search(HAS.sub("", names)))
         if article:
             self.around[article] = self._marks()
         elif tag == "h1":
@@ -176,9 +184,12 @@ def main_text(html: str) -> str:
         dense = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= DENSE * len(words)
         aside = b.aside or not wrappers.issuperset(b.marks)
         marked_up |= bool(b.articles) and not aside
-        labels.append(False if aside or b.linked > LINKED * len(b.text) else True if len(b.text) >= LONG and dense else None)
+        # A linked paragraph belongs to its article; elsewhere it is a menu's.
+        labels.append(False if aside or not b.articles and b.linked > LINKED * len(b.text) else True if len(b.text) >= LONG and dense else None)
     if not marked_up and True not in labels:
         labels = [True if label is None and b.plain else label for label, b in zip(labels, parser.found)]
+        if True not in labels:  # a page of short blocks only
+            labels = [label is None for label in labels]
     decided = [k for k, label in enumerate(labels) if label is not None]
     kept, after = [], 0
     for k, b in enumerate(parser.found):

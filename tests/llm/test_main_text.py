@@ -42,6 +42,17 @@ def test_text_in_other_languages_without_an_article_element():
         assert main_text(f"<nav><a href='/'>Start</a></nav><p>{text}</p><div class='footer'>{text}</div>") == text
 
 
+def test_articles_keep_their_headlines_sections_and_linked_paragraphs():
+    parts = "<div class='article-header'><h1>Title</h1></div>", f"<p>{LONG}</p>", "<section id='related-work'><p>Others.</p></section>", "<p><a href='/s'>The source of it</a></p><ul><li><a href='/t'>A list item</a></ul>"
+    extra = "<div class='share-buttons'>Share</div><div class='newsletter-signup'>Join us</div><section class='comments'><p>I agree.</p></section><div class='related-posts'><a href='/u'>More</a></div>"
+    assert main_text(f"<nav><a href='/'>Home</a></nav><article>{''.join(parts)}{extra}</article>") == f"Title {LONG} Others. The source of it A list item"
+
+
+def test_pages_of_short_blocks_keep_their_text():
+    assert main_text("<p>Hello there.</p>") == "Hello there."
+    assert main_text("<nav><a href='/'>Home</a></nav><h1>Hi</h1><p>Hello there.</p><p><a href='/x'>Next page</a></p><footer>Us</footer>") == "Hi Hello there."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (4, "u", "plain"), (None, "u", f"<p>{LONG}" * 2000), (4, "u", "plain")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
