@@ -1,7 +1,8 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
-A seed is a mask over twelve neighbouring words of which some are ignored, so a hash of the
-others still agrees where a word was replaced. Hashes of the benchmark and of the documents
+A seed is a mask over neighbouring words of which some are ignored, so a hash of the others still
+agrees where a word was replaced. Some masks look at few words, as short passages have room for
+few positions; the shortest items are hashed whole. Hashes of the benchmark and of the documents
 are joined; around each agreeing hash the two texts are laid side by side and compared word
 by word. A fixed-size bitmap of the benchmark's hashes keeps all other positions of the
 documents out of the join.
@@ -21,7 +22,13 @@ from cinerank.llm.hashing import mix, slices, word_hashes
 
 #: Words that count (1) and that are ignored (0).
 SEEDS = ("111011001011", "110110111010", "101101110011")
+#: Lighter masks for short passages, in which few positions have so many words unchanged.
+LIGHT_SEEDS = ("11011", "1101001", "10100011", "110000101", "1001000011", "10001010001")
 SPAN = 12
+#: Items of fewer than SPAN words match only as a whole, and those below SHORTEST say too little.
+SHORTEST = 8
+MASKS = (*SEEDS, *LIGHT_SEEDS, *("1" * n for n in range(SHORTEST, SPAN)))
+WIDTHS = np.array([len(mask) for mask in MASKS])
 #: Bits of the bitmap, as a power of two: 2 MB whatever the size of the benchmark.
 BITMAP = 24
 #: A passage leaks if so many neighbouring words stand side by side, of which this share agrees.
@@ -31,22 +38,30 @@ AGREE = 0.75
 _PLACES = mix(np.arange(1, SPAN + 1, dtype=np.uint64) + np.uint64(3000)) | np.uint64(1)
 
 
-def _seed_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each seed, a hash of its words at every position."""
-    n = len(words) - SPAN + 1
-    for number, seed in enumerate(SEEDS):
+def _seed_hashes(words: np.ndarray, masks: range | list[int]) -> Iterator[np.ndarray]:
+    """For each mask, a hash of its words at every position."""
+    for number in masks:
+        mask = MASKS[number]
+        n = len(words) - len(mask) + 1
         total = np.full(max(0, n), number, np.uint64)
-        for k in (k for k in range(SPAN) if n > 0 and seed[k] == "1"):
+        for k in (k for k in range(len(mask)) if n > 0 and mask[k] == "1"):
             total += words[k : k + n] * _PLACES[k]
         yield mix(total)
 
 
+def _masks_of(size: int) -> range | list[int]:
+    """Masks for an item of so many words."""
+    if size < SPAN:
+        return [MASKS.index("1" * size)] if size >= SHORTEST else []
+    return range(len(SEEDS) + len(LIGHT_SEEDS))
+
+
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every seed hash of every benchmark item, with the item's words."""
     for rows, data, offsets in slices(batches):
         words, bounds = word_hashes(data, offsets)
         for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-            for found in _seed_hashes(words[a:b]):
+            for found in _seed_hashes(words[a:b], _masks_of(b - a)):
                 n = len(found)
                 yield pa.record_batch(
                     {
@@ -87,7 +102,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are compared with A-Z lower-cased. A passage is 13 or more neighbouring words of the
     item of which three quarters stand at the same places in the document; n_words is the
-    length of the longest. Items shorter than 12 words and null or empty texts match nothing.
+    length of the longest. Items of 8 to 11 words match where a document holds them whole; shorter
+    ones and null or empty texts match nothing.
     Repeated rows give one result. Extra columns are not read.
     """
     spark = docs.sparkSession
@@ -111,16 +127,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         held = lambda slot: bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1
         for rows, data, offsets in slices(batches):
             words, bounds = word_hashes(data, offsets)
-            at, seed = [], []
-            for found in _seed_hashes(words):
+            at, seed, ends = [], [], []
+            for found, width in zip(_seed_hashes(words, range(len(MASKS))), WIDTHS):
                 hit = np.flatnonzero(held((found >> np.uint64(64 - BITMAP)).astype(np.int64)))
                 hit = hit[held((found[hit] & np.uint64((1 << BITMAP) - 1)).astype(np.int64)) > 0]
                 at.append(hit)
                 seed.append(found[hit].view(np.int64))
+                ends.append(hit + width)
             order = np.argsort(np.concatenate(at), kind="stable")
-            at, seed = np.concatenate(at)[order], np.concatenate(seed)[order]
+            at, seed, ends = (np.concatenate(x)[order] for x in (at, seed, ends))
             doc = np.searchsorted(bounds, at, "right") - 1
-            inside = at + SPAN <= bounds[doc + 1]
+            inside = ends <= bounds[doc + 1]
             at, seed, doc = at[inside], seed[inside], doc[inside]
             if not len(at):
                 continue
@@ -147,7 +164,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 item, text = (batch.column(name)[k].values.to_numpy() for name in ("item_words", "words"))
                 shift = batch.column("shift")[k].as_py()
                 a, b = max(0, -shift), min(len(item), len(text) - shift)
-                lengths.append(passages(item[a:b], text[a + shift : b + shift]) if b - a >= SPAN else 0)
+                lengths.append(passages(item[a:b], text[a + shift : b + shift]) if b - a >= min(SPAN, len(item)) else 0)
             yield pa.record_batch(
                 {"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "item_id": batch.column("item_id"), "n_words": pa.array(lengths, pa.int64())}
             )
