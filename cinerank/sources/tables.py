@@ -1,8 +1,7 @@
 """Declared schemas and readers for the input tables.
 
 Every reader takes the folder that holds the tables and reads one Parquet
-table with a fixed schema, so a file with a drifted schema fails loudly at
-read time instead of flowing on with wrong types.
+table with a fixed schema. A table that lacks one of its columns is an error.
 """
 
 from __future__ import annotations
