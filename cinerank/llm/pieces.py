@@ -19,6 +19,8 @@ from cinerank.llm.hashing import Lookup, inside_words, span_hashes
 
 #: Distinct pieces that a worker remembers before it starts anew.
 CACHE = 1 << 20
+#: New pieces encoded at a time: a tokenizer takes some hundred bytes for each byte of its input.
+RUN = 1 << 14
 
 
 def tokenizer_json(spark: SparkSession, name: str, folder: str | None = None):
@@ -118,14 +120,17 @@ class PieceEncoder:
             new = np.flatnonzero(found < 0)
             if len(new):
                 text, at = memoryview(data), missing[first[new]]
-                order, ids, lengths = self._encode_new([str(text[a:b], "utf-8") for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-                new = new[order]
+                spans, runs = list(zip(starts[at].tolist(), ends[at].tolist())), []
+                for k in range(0, len(new), RUN):
+                    order, ids, lengths = self._encode_new([str(text[a:b], "utf-8") for a, b in spans[k : k + RUN]])
+                    runs.append((new[k : k + RUN][order], ids, lengths))
+                new, ids, lengths = map(np.concatenate, zip(*runs))
                 found[new] = np.arange(len(self.keys), len(self.keys) + len(new))
                 self.recent.update(zip(distinct[new].tolist(), found[new].tolist()))
                 self.keys = np.concatenate([self.keys, distinct[new]])
                 self.ids = np.concatenate([self.ids, ids])
                 self.lengths = np.concatenate([self.lengths, lengths])
-                self.ends = np.cumsum(self.lengths)
+                self.ends = np.concatenate([self.ends, np.cumsum(lengths) + self.ends[-1:].sum()])
             slots[missing] = found[back]
         return slots
 

@@ -24,6 +24,8 @@ from cinerank.llm.hashing import slices
 from cinerank.llm.pieces import tokenizer_json, worker_encoder
 
 SHARD_TOKENS = 1 << 20
+#: Text that a task encodes at a time.
+SLICE = 1 << 21
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, folder: str | None = None) -> None:
@@ -51,7 +53,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, folder
                 }
             )
 
-        for rows, data, offsets in slices(batches):
+        for rows, data, offsets in slices(batches, size=SLICE):
             found, bounds = encoder.encode(data, offsets)
             ids.append(rows.column("doc_id"))
             lengths.append(np.diff(bounds) + 1)
