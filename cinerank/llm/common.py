@@ -29,13 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
     return (conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir") + "/checkpoints").rstrip("/")
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, **options: object) -> DataFrame:
     """Write `df` as a table in the shared folder and read it from there.
 
-    Unlike a checkpoint, later reads take only the columns they use.
+    Unlike a checkpoint, later reads take only the columns they use. `options` go to the writer.
     """
     path = f"{shared_folder(df.sparkSession)}/rows-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

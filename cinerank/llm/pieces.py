@@ -17,8 +17,8 @@ from pyspark.sql import SparkSession
 
 from cinerank.llm.hashing import Lookup, inside_words, span_hashes
 
-#: Distinct pieces that a worker remembers before it starts anew.
-CACHE = 1 << 20
+#: Distinct pieces that a worker remembers before it forgets those that came only once.
+CACHE = 1 << 18
 #: New pieces encoded at a time: a tokenizer takes some hundred bytes for each byte of its input.
 RUN = 1 << 14
 
@@ -84,6 +84,18 @@ class PieceEncoder:
         self.lengths = np.zeros(0, np.int64)
         self.ends = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
+        self.again = np.zeros(0, bool)
+
+    def _forget(self) -> None:
+        """Keep only the pieces that came again since the last time, or none if these are most."""
+        kept = np.flatnonzero(self.again)
+        if len(kept) > CACHE // 2:
+            return self._reset()
+        lengths = self.lengths[kept]
+        ends = np.cumsum(lengths)
+        self.ids = self.ids[np.repeat(self.ends[kept] - ends, lengths) + np.arange(lengths.sum())]
+        self.keys, self.lengths, self.ends, self.again = self.keys[kept], lengths, ends, np.zeros(len(kept), bool)
+        self.known, self.recent = Lookup(self.keys), {}
 
     def _encode_new(self, texts: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
         """The pieces in the order in which they were encoded, all their ids, and the number of each."""
@@ -109,14 +121,16 @@ class PieceEncoder:
     def slots_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Cache slot of every piece; unseen ones are encoded first."""
         if len(self.keys) > CACHE:
-            self._reset()
+            self._forget()
         if len(self.recent) > len(self.known.keys) // 4:
             self.known, self.recent = Lookup(self.keys), {}
         slots = self.known.find(hashes)
         missing = np.flatnonzero(slots < 0)
+        self.again[slots[slots >= 0]] = True
         if len(missing):
             distinct, first, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
             found = np.fromiter(map(self.recent.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
+            self.again[found[found >= 0]] = True
             new = np.flatnonzero(found < 0)
             if len(new):
                 text, at = memoryview(data), missing[first[new]]
@@ -130,6 +144,7 @@ class PieceEncoder:
                 self.keys = np.concatenate([self.keys, distinct[new]])
                 self.ids = np.concatenate([self.ids, ids])
                 self.lengths = np.concatenate([self.lengths, lengths])
+                self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
                 self.ends = np.concatenate([self.ends, np.cumsum(lengths) + self.ends[-1:].sum()])
             slots[missing] = found[back]
         return slots

@@ -145,7 +145,9 @@ def _written_groups(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.nda
 
 
 #: Text in a block of documents, which takes a worker about 200 times as much memory; longer texts are blocks of their own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+#: Blocks that a reader holds at once.
+BLOCKS_READ = 32
 BLOCK = """block long, doc_id array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups array<string>,
     pairs array<long>, holders array<int>, bounds array<int>, held array<int>, times array<int>"""
 
@@ -215,21 +217,17 @@ def align_documents(docs: DataFrame, a: str = "byte_bpe_50k.json", b: str = "pie
     return align_blocks(docs, a, b, folder).select(F.inline(F.arrays_zip(*columns)))
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed(blocks: pa.Table, support: pa.Table) -> pa.Table:
     """Each document's sums over its links, from its block's pairs and their support."""
-    for batch in batches:
-        for k in range(batch.num_rows):
-            row = {name: batch.column(name)[k].values for name in batch.schema.names}
-            array = lambda name: row[name].to_numpy()
-            support = np.zeros((2, len(row["pairs"])), np.int64)
-            if len(row["support"]):
-                at = row["support"].field("pos").to_numpy()
-                support[0, at], support[1, at] = row["support"].field("holders").to_numpy(), row["support"].field("best").to_numpy()
-            sums = np.zeros((2, len(array("held")) + 1), np.int64)
-            np.cumsum(support[:, array("held")] * array("times"), axis=1, out=sums[:, 1:])
-            count, best = np.diff(sums[:, array("bounds")], axis=1)
-            kept = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
-            yield pa.record_batch({**{name: row[name] for name in kept}, "n_best": pa.array(best), "count_sum": pa.array(count)})
+    row = {name: blocks.column(name)[0].values for name in blocks.column_names if name != "block"}
+    array = lambda name: row[name].to_numpy()
+    weights = np.zeros((2, len(row["pairs"])), np.int64)
+    weights[:, support["pos"].to_numpy()] = support["holders"].to_numpy(), support["best"].to_numpy()
+    sums = np.zeros((2, len(array("held")) + 1), np.int64)
+    np.cumsum(weights[:, array("held")] * array("times"), axis=1, out=sums[:, 1:])
+    count, best = np.diff(sums[:, array("bounds")], axis=1)
+    kept = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
+    return pa.table({**{name: row[name] for name in kept}, "n_best": pa.array(best), "count_sum": pa.array(count)})
 
 
 def support_of_links(blocks: DataFrame) -> DataFrame:
@@ -242,15 +240,17 @@ def support_of_links(blocks: DataFrame) -> DataFrame:
     totals = held.groupBy("pair").agg(F.sum("n").alias("holders"))
     highest = F.max("holders").over(Window.partitionBy(F.shiftright("pair", 32)))
     ranked = totals.select("pair", "holders", (F.col("holders") == highest).cast("long").alias("best"))
-    support = held.join(ranked, "pair").groupBy("block").agg(F.collect_list(F.struct("pos", "holders", "best")).alias("support"))
-    none = F.array().cast("array<struct<pos:int,holders:bigint,best:bigint>>")
-    rows = blocks.drop("holders").join(support, "block", "left").withColumn("support", F.coalesce("support", none)).drop("block")
+    support = held.join(ranked, "pair").select(F.col("block").alias("of_block"), "pos", "holders", "best")
     kind = blocks.schema["doc_id"].dataType.elementType.simpleString()
-    return rows.mapInArrow(_summed, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")
+    # Grouped, a worker gets one block at a time, however many a task has.
+    return (
+        blocks.drop("holders").groupBy("block").cogroup(support.groupBy("of_block"))
+        .applyInArrow(_summed, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")
+    )
 
 
 def aligned_documents(spark: SparkSession, data_dir: str, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model") -> DataFrame:
     """Aligned tokens of `documents`, with a digest of each document's groups."""
     digest = F.transform("groups", lambda g: F.when(g == "", "").otherwise(F.sha2(g, 256)))
     blocks = align_blocks(table(spark, data_dir, "documents"), a, b)
-    return support_of_links(stored(blocks.withColumn("groups_sha256", digest).drop("groups")))
+    return support_of_links(stored(blocks.withColumn("groups_sha256", digest).drop("groups"), **{"parquet.block.row.count.limit": BLOCKS_READ}))
