@@ -1,9 +1,9 @@
-"""Token counts of whole texts by a two-tier lookup, without shuffling any text or piece.
+"""Token counts of whole texts by a two-tier lookup, without shuffling any text.
 
-First tier: the lengths of frequent short pieces, encoded once and broadcast as a compact hash
-table. Which pieces it holds only affects speed, so they come from at most TASKS evenly spaced
-parts of the table, each of which gives a bounded list. Second tier: pieces outside that table
-are encoded where they occur and remembered by the Python worker process.
+First tier: the lengths of the most frequent short pieces of the whole table, encoded once and
+broadcast as a compact hash table. Every task gives a bounded list of its most frequent pieces;
+which pieces the table ends up with only affects speed, as every count is exact. Second tier:
+pieces outside that table are encoded where they occur and remembered by the Python worker process.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from cinerank.llm.pieces import PieceEncoder, load, pieces, tokenizer_json, work
 FREQUENT = 1 << 16
 #: Bytes of the longest piece in it, so that the driver gets 8 MB at most and two bytes hold a length.
 LONGEST = 128
-#: Parts of the table that are searched for frequent pieces, and the most pieces that each gives.
-TASKS, EACH = 16, 1 << 14
+#: The most pieces that each task proposes for it.
+EACH = 1 << 14
 
 
 def _most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,12 +46,10 @@ def _most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _frequent_pieces(rows: DataFrame) -> list[bytes]:
-    """Frequent pieces of the column `text`, from evenly spaced parts of `rows`."""
-    part = F.spark_partition_id()
-    last = rows.select(part.alias("part")).agg(F.max("part")).first()[0] or 0
-    lists = rows.select("text").where(part % (last // TASKS + 1) == 0).mapInArrow(_most_frequent, "piece binary, n long").toArrow()
-    merged = lists.group_by("piece").aggregate([("n", "sum")]).sort_by([("n_sum", "descending"), ("piece", "ascending")])
-    return merged.column("piece")[:FREQUENT].to_pylist()
+    """The most frequent pieces of the column `text`, from all rows."""
+    lists = rows.select("text").mapInArrow(_most_frequent, "piece binary, n long")
+    merged = lists.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(FREQUENT)
+    return merged.select("piece").toArrow().column("piece").to_pylist()
 
 
 def count_tokens(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024, folder: str | None = None) -> DataFrame:

@@ -33,5 +33,10 @@ def test_a_repeated_run_of_more_tokens_than_two_bytes_count(documents):
     assert size > 65_535 and got[2] == got[3] == size and got[1] >= 2 * size
 
 
+def test_frequent_pieces_come_from_every_part_of_the_table(spark):
+    rows = spark.range(0, 40, 1, 40).select(F.expr("repeat(concat(' word', id), 3)").alias("text"))
+    assert set(token_counts._frequent_pieces(rows)) >= {f" word{k}".encode() for k in range(40)}
+
+
 def test_empty_table(documents):
     assert token_counts.count_tokens(documents([])).count() == 0
