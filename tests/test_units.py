@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import evaluation, ingest, joins, merge, model, recommend, sketches, splits, stats
 from cinerank.operators.model import AlsSettings
+from cinerank.plans import scoring
 from cinerank.sources import lines as L
 
 T0 = dt.datetime(2025, 10, 2, 12, 0, 0)
@@ -274,6 +275,22 @@ def test_unrated_pairs_law(spark):
     assert per_user[1] == 8 and per_user[2] == 10 and 3 not in per_user
 
 
+def test_unrated_pairs_come_in_groups_of_users(spark, monkeypatch):
+    monkeypatch.setattr(joins, "GROUP_USERS", 2)
+    catalogue = spark.createDataFrame([(1,), (2,), (2,), (3,)], "movie_id bigint")
+    known = spark.createDataFrame([(u, 1 + u % 3) for u in range(9)] + [(None, 1), (4, None)], "user_id bigint, movie_id bigint")
+    users = spark.createDataFrame([(u,) for u in (None, *range(7))], "user_id bigint")
+    got = joins.unrated_pairs(users, catalogue, known).collect()
+    expected = [(u, m) for u in (None, *range(7)) for m in (1, 2, 2, 3) if u is None or m != 1 + u % 3]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
+def test_candidates_are_not_shuffled_once_they_are_pairs(spark, data_root):
+    for job in (scoring.unrated_candidates, scoring.enrich_predictions):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "LeftAnti" not in plan and "Exchange" not in plan[: plan.index("BroadcastNestedLoopJoin")]
+
+
 def test_bounded_broadcast_checks_size(spark):
     small = spark.range(10)
     big = spark.range(100)
