@@ -8,6 +8,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cinerank.operators import evaluation, ingest, joins, merge, model, recommend, sketches, splits, stats
@@ -266,6 +267,29 @@ def test_recommendations_match_brute_force_across_pieces(spark):
     assert not any(r[0] == 4 for r in rows)
 
 
+def test_best_movies_are_found_without_scoring_all(monkeypatch):
+    rng, cells = np.random.default_rng(4), []
+
+    def products(users, movies):
+        cells.append(len(users) * len(movies))
+        return users @ movies.T
+
+    monkeypatch.setattr(recommend, "factor_products", products)
+    monkeypatch.setattr(recommend, "SCORED_MOVIES", 16)
+    users, movies = rng.normal(1, 0.1, (50, 3)).round(1), (rng.normal(1, 0.1, (300, 3)) * rng.uniform(0.1, 1, (300, 1))).round(1)
+    rated = [set(rng.integers(0, 300, 20).tolist()) for _ in range(48)] + [set(range(297)), set()]
+    table = lambda name, rows, **more: pa.table({name: np.arange(len(rows)), "features": rows.tolist(), **more})
+    lists = pa.array([sorted(x) or None for x in rated], pa.list_(pa.int64()))
+    got = recommend._best_of_block(5, products)(table("user_id", users, rated=lists), table("movie_id", movies)).to_pylist()
+    scores = users @ movies.T
+    for u in range(50):
+        mine = {r["movie_id"]: r["prediction"] for r in got if r["user_id"] == u}
+        best = sorted((-round(scores[u, m], 9), m) for m in range(300) if m not in rated[u])[:5]
+        assert sorted(round(x, 9) for x in mine.values()) == sorted(-x for x, _ in best)
+        assert not rated[u] & set(mine)
+    assert sum(cells) < 50 * 300 / 2
+
+
 def test_unrated_pairs_law(spark):
     catalogue = spark.createDataFrame([(i,) for i in range(1, 11)], "movie_id bigint")
     known = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 99), (3, 5)], "user_id bigint, movie_id bigint")
