@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from cinerank.llm.hashing import Lookup, inside_words, span_hashes
 
 #: Distinct pieces that a worker remembers before it forgets those that came only once.
-CACHE = 1 << 18
+CACHE = 1 << 20
 #: New pieces encoded at a time: a tokenizer takes some hundred bytes for each byte of its input.
 RUN = 1 << 14
 
@@ -74,7 +74,7 @@ class PieceEncoder:
     cut = staticmethod(pieces)
 
     def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.cache = tokenizer, CACHE
         self._reset()
 
     def _reset(self) -> None:
@@ -89,7 +89,7 @@ class PieceEncoder:
     def _forget(self) -> None:
         """Keep only the pieces that came again since the last time, or none if these are most."""
         kept = np.flatnonzero(self.again)
-        if len(kept) > CACHE // 2:
+        if len(kept) > self.cache // 2:
             return self._reset()
         lengths = self.lengths[kept]
         ends = np.cumsum(lengths)
@@ -120,7 +120,7 @@ class PieceEncoder:
 
     def slots_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Cache slot of every piece; unseen ones are encoded first."""
-        if len(self.keys) > CACHE:
+        if len(self.keys) > self.cache:
             self._forget()
         if len(self.recent) > len(self.known.keys) // 4:
             self.known, self.recent = Lookup(self.keys), {}

@@ -146,6 +146,8 @@ def _written_groups(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.nda
 
 #: Text in a block of documents, which takes a worker about 200 times as much memory; longer texts are blocks of their own.
 BLOCK_BYTES = 1 << 19
+#: Distinct pieces that each of a worker's two encoders remembers.
+CACHE = 1 << 18
 #: Blocks that a reader holds at once.
 BLOCKS_READ = 32
 BLOCK = """block long, doc_id array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups array<string>,
@@ -167,6 +169,7 @@ def align_blocks(docs: DataFrame, a: str, b: str, folder: str | None = None) ->
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (a_encoder, left), (b_encoder, right) = _byte_level(tokenizer.value), _blank_level(model.value)
+        a_encoder.cache = b_encoder.cache = CACHE
         part = TaskContext.get().partitionId()
         for number, (rows, data, offsets) in enumerate(slices(batches, size=BLOCK_BYTES)):
             data, offsets = _behind_a_space(data, offsets)
