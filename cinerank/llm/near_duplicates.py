@@ -254,11 +254,12 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Repeated rows count as copies: one stays.
     """
-    kept = duplicate_classes(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    # Equal rows of one document are told apart by a number, so that one of them stays.
-    hashed = docs.withColumn("_text_hash", F.xxhash64(text_of(docs)))
-    found = hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["_id"]) & (hashed["_text_hash"] == kept["_hash"]), "left_semi")
-    return found.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
+    # One key, equal also where its doc_id is null, serves both steps: whole texts are shuffled once.
+    # Its hash is never null on either side; keys that differ in that would be cast and shuffled again.
+    text_hash = F.coalesce("text_hash", F.lit(0)).alias("text_hash")
+    kept = duplicate_classes(docs).where("kept").select(F.struct("doc_id", text_hash).alias("_row")).distinct()
+    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64(text_of(docs)).alias("text_hash")))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

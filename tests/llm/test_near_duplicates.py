@@ -58,5 +58,16 @@ def test_one_document_of_each_class_stays_whole(documents):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 7, 8]
 
 
+def test_whole_texts_are_shuffled_once(spark, documents):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = drop_near_duplicates(documents([(1, "a b c d e f"), (2, "a b c d e f")]))
+        after_join = kept._jdf.queryExecution().executedPlan().toString().split("LeftSemi")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in after_join and "Exchange" not in after_join
+
+
 def test_empty_table(documents):
     assert duplicate_classes(documents([])).count() == 0
