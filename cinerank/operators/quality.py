@@ -1,8 +1,9 @@
 """Data-quality checks and deduplication of the rating history and catalogue.
 
-Each check is a grouped aggregate with a partial (map-side) step, so repeats
-collapse before they shuffle; joins against the catalogue run on per-movie
-aggregates rather than on raw rating rows wherever the result allows.
+Each check is a grouped aggregate; joins against the catalogue run on per-movie
+aggregates rather than on raw rating rows wherever the result allows. Checks of
+(user, movie) pairs first deal the rows out by pair, in as many parts as keep a
+task's memory the same however long the history is.
 """
 
 from __future__ import annotations
@@ -17,6 +18,16 @@ from cinerank.operators.stats import usable_ratings
 FULL_ROW = ["user_id", "movie_id", "rating", "rated_at"]
 # Earliest possible sort position for a missing rating time.
 _NULL_TIME_FIRST = -(2**63)
+# Ratings that one task groups by pair, on average.
+PART_ROWS = 500_000
+
+
+def dealt_by_pair(ratings: DataFrame) -> DataFrame:
+    """Ratings with all rows of a (user, movie) pair in one partition of about PART_ROWS rows.
+
+    Grouping them by these two and any more columns moves no row again.
+    """
+    return ratings.repartition(max(1, -(-ratings.count() // PART_ROWS)), "user_id", "movie_id")
 
 
 def latest_per_pair(ratings: DataFrame) -> DataFrame:
@@ -51,7 +62,7 @@ def repeated_rows(ratings: DataFrame) -> DataFrame:
 def rerated_pairs(ratings: DataFrame) -> DataFrame:
     """Pairs with two or more distinct usable rating values."""
     return (
-        usable_ratings(ratings)
+        dealt_by_pair(usable_ratings(ratings))
         .groupBy("user_id", "movie_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
