@@ -98,47 +98,42 @@ def orphan_ratings(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
 def rating_quality(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Rows of the rating history failing each quality check, and their share.
 
-    The table is grouped once by the full row, which collapses exact repeats
-    map-side; every check is then a function of a group's values weighted by
-    its row count. The per-movie and per-pair follow-ups work on those
-    groups, and the identical grouping shuffle is reused by Spark, so the
-    history is scanned and shuffled once.
+    The rows are dealt out by (user, movie) once, then grouped in steps: equal
+    rows, pairs, movies. Each step adds up the counts of the one before, so the
+    history is scanned and shuffled once and no step holds more than a part of it.
     """
     r = F.col("rating")
     c = F.col("c")
     usable = is_usable_rating("rating")
     in_range = usable & (r >= 0.5) & (r <= 5.0)
     before_2000 = F.unix_micros("rated_at") < F.lit(946684800 * 1_000_000)
-    groups = ratings.groupBy(*FULL_ROW).agg(F.count(F.lit(1)).alias("c"))
-
-    def n(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, c)), F.lit(0))
-
-    row_level = groups.agg(
-        F.coalesce(F.sum(c), F.lit(0)).alias("total"),
-        n(r.isNull()).alias("null_rating"),
-        n(r.isNotNull() & F.isnan(r)).alias("nan_rating"),
-        n(usable & ((r < 0.5) | (r > 5.0))).alias("out_of_range"),
-        n(in_range & (F.floor(r * 2) != r * 2)).alias("not_half_star"),
-        n(F.col("rated_at").isNull()).alias("null_rated_at"),
-        n(before_2000).alias("rated_at_before_2000"),
-        F.coalesce(F.sum(c - 1), F.lit(0)).alias("repeat_row"),
+    rows = dealt_by_pair(ratings).groupBy(*FULL_ROW).agg(F.count(F.lit(1)).alias("c"))
+
+    def n(cond: Column, count: Column = c) -> Column:
+        return F.coalesce(F.sum(F.when(cond, count)), F.lit(0))
+
+    counts = {
+        "total": n(F.lit(True)),
+        "null_rating": n(r.isNull()),
+        "nan_rating": n(r.isNotNull() & F.isnan(r)),
+        "out_of_range": n(usable & ((r < 0.5) | (r > 5.0))),
+        "not_half_star": n(in_range & (F.floor(r * 2) != r * 2)),
+        "null_rated_at": n(F.col("rated_at").isNull()),
+        "rated_at_before_2000": n(before_2000),
+        "repeat_row": n(F.lit(True), c - 1),
+    }
+    value = F.when(usable, r)
+    pairs = rows.groupBy("user_id", "movie_id").agg(
+        *[count.alias(name) for name, count in counts.items()],
+        n(usable).alias("usable"), (F.min(value) != F.max(value)).alias("rerated"),
     )
-    # Conditions stay inside the aggregates (no filters or anti joins on the
-    # groups), so the optimizer cannot push them below the grouping and the
-    # one grouping exchange is reused by every branch.
-    per_movie = groups.groupBy("movie_id").agg(F.sum(c).alias("c"))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    movies = pairs.groupBy("movie_id").agg(*sums, n(F.col("rerated"), F.col("usable")).alias("rerated_pair"))
     known = catalogue.select("movie_id", F.lit(True).alias("_known"))
-    unknown = per_movie.join(known, "movie_id", "left").agg(
-        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("c"))), F.lit(0)).alias("unknown_movie")
-    )
-    per_pair = groups.groupBy("user_id", "movie_id").agg(
-        F.sum(F.when(usable, c)).alias("rows"), F.countDistinct(F.when(usable, r)).alias("values")
-    )
-    rerated = per_pair.agg(
-        F.coalesce(F.sum(F.when(F.col("values") >= 2, F.col("rows"))), F.lit(0)).alias("rerated_pair")
+    wide = movies.join(known, "movie_id", "left").agg(
+        *sums, n(F.lit(True), F.col("rerated_pair")).alias("rerated_pair"),
+        n(F.col("_known").isNull(), F.col("total")).alias("unknown_movie"),
     )
-    wide = row_level.crossJoin(unknown).crossJoin(rerated)
     names = [
         "null_rating", "nan_rating", "out_of_range", "not_half_star", "null_rated_at",
         "rated_at_before_2000", "unknown_movie", "repeat_row", "rerated_pair",

@@ -26,3 +26,10 @@ def test_rerated_pairs_grow_in_parts_not_in_their_size(ratings, capsys):
     assert shuffles_by_pair(found, capsys) == 1
     assert [tuple(row) for row in found.collect()] == [(1, 10, 3, 2, 2.5, 4.0)]
     assert found.rdd.getNumPartitions() == -(-len(ROWS) // 5)
+
+
+def test_quality_report_moves_the_history_once(spark, ratings, capsys):
+    report = quality.rating_quality(ratings, spark.createDataFrame([(10,)], "movie_id bigint"))
+    assert shuffles_by_pair(report, capsys) == 1
+    counts = {row["check_name"]: row["n_rows"] for row in report.collect()}
+    assert {name: n for name, n in counts.items() if n} == {"null_rated_at": 43, "unknown_movie": 2, "repeat_row": 2, "rerated_pair": 3}
