@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import evaluation, similarity
+from cinerank.operators import evaluation, recommend, similarity
 from cinerank.plans import models
 from cinerank.sources import tables
 from helpers import duckdb_rows, rows
@@ -46,6 +46,18 @@ def test_list_quality_by_hand(spark):
     assert tuple(evaluation.list_quality(lists, liked, 2).first()) == (3, (0.5 + 0.5 + 0) / 3, (0.5 + 1 + 0) / 3)
 
 
+@pytest.mark.parametrize("block", [2, 10])
+def test_lists_from_one_block_are_ranked_where_they_are_made(spark, capsys, block):
+    users = spark.createDataFrame([(u, [float(u)]) for u in (1, 2, -1)], "user_id long, features array<double>")
+    movies = spark.createDataFrame([(m, [float(v)]) for m, v in ((5, 3), (6, 3), (7, 9), (8, 1))], "movie_id long, features array<double>")
+    known = spark.createDataFrame([(2, 7)], "user_id long, movie_id long")
+    found = recommend.best_unrated(users, movies, known, 2, block_movies=block)
+    expected = [(-1, 1, 8, -1.0), (-1, 2, 5, -3.0), (1, 1, 7, 9.0), (1, 2, 5, 3.0), (2, 1, 5, 6.0), (2, 2, 6, 6.0)]
+    assert sorted(map(tuple, found.select("user_id", "rec_rank", "movie_id", "prediction").collect())) == expected
+    found.explain()
+    assert ("Window" in capsys.readouterr().out) == (block < 4)
+
+
 @pytest.mark.parametrize("block", [3, 7, 1000])
 def test_similarities_equal_every_two_movies(spark, block):
     rng = random.Random(block)
